@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.keys import ROWKEY
 
-CELL_SORT = [F.col("rowkey"), F.col("family"), F.col("qualifier"), F.col("ts").desc()]
 
 
 def sort_qualifiers(cells: DataFrame) -> DataFrame:
@@ -39,4 +38,71 @@ def sort_cells(cells: DataFrame, num_files: int | None = None, ranged: bool = Fa
     """
     if not ranged:
         cells = range_partition_rows(cells, num_files)
-    return cells.sortWithinPartitions(*CELL_SORT)
+    return cells.sortWithinPartitions(
+        F.col("rowkey"), F.col("family"), F.col("qualifier"), F.col("ts").desc()
+    )
+
+
+def with_global_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
+    """Add the 1-based position of each row in the global ``order``, without one-task sorting.
+
+    The rows are range-partitioned and sorted in place, and the sorted result
+    is checkpointed to the shared checkpoint folder, so every later read sees
+    the same partition boundaries.  A per-partition row count (one row per
+    partition, a size fixed by the partition count and not by the data) gives
+    each partition its offset; rows then number themselves inside their
+    partition.  Nothing is gathered in a single task.
+    """
+    from pyspark.sql import Window
+
+    from cellweave.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
+    ordered = ordered.checkpoint(eager=True)
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    ).fillna(0, subset=["_off"])
+    first = ordered.groupBy("_pid").agg(F.min("_mid").alias("_first"))
+    marks = F.broadcast(offsets.join(first, "_pid"))
+    return ordered.join(marks, "_pid").select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        (F.col("_off") + F.col("_mid") - F.col("_first") + 1).alias(name),
+    )
+
+
+def with_running_total(df: DataFrame, order: list, weight: str, name: str = "before") -> DataFrame:
+    """Add the sum of ``weight`` over all rows strictly before each row in the global ``order``.
+
+    Same layout as :func:`with_global_position`: a checkpointed range-sorted
+    copy, one partial sum per partition for the offsets, and a running sum
+    inside each partition.
+    """
+    from pyspark.sql import Window
+
+    from cellweave.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_mid", F.monotonically_increasing_id()
+    )
+    ordered = ordered.checkpoint(eager=True)
+    sums = ordered.groupBy("_pid").agg(F.sum(weight).alias("_w"))
+    offsets = F.broadcast(
+        sums.select(
+            "_pid",
+            F.coalesce(
+                F.sum("_w").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ).alias("_off"),
+        )
+    )
+    inside = Window.partitionBy("_pid").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    return ordered.join(offsets, "_pid").select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        (F.col("_off") + F.coalesce(F.sum(weight).over(inside), F.lit(0))).alias(name),
+    )
