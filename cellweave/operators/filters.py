@@ -71,7 +71,7 @@ def _instant_literal(cutoff, ftype: T.DataType) -> Column:
         cutoff = dt.datetime.fromisoformat(cutoff)
     if isinstance(cutoff, dt.datetime):
         if isinstance(ftype, T.TimestampNTZType):
-            return F.lit(cutoff.replace(tzinfo=None)).cast("timestamp_ntz")
+            return F.lit(cutoff.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
         if cutoff.tzinfo is None:
             cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
         micros = (cutoff - _EPOCH) // dt.timedelta(microseconds=1)
