@@ -23,26 +23,27 @@ STORED_SCHEMA = (
 )
 
 
-def cells_unpivot(keyed: DataFrame, key_cell: bool = True) -> DataFrame:
+def cells_unpivot(keyed: DataFrame, key_cell: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One cell per row and column, qualifier = column name, value = its text.
 
     With ``key_cell`` the key itself is also a cell (qualifier ``rowkey``), so N
     source columns give N + 1 cells; without it they give N.  Values are
     rendered to text first, so NULL stays NULL here (see :func:`cells_null_as_empty`).
-    Qualifiers come out in name order within each row.
+    Qualifiers come out in name order within each row.  Columns named in
+    ``carry`` are not cells; they travel along with every cell of their row.
     """
-    sources = [c for c in keyed.columns if c != ROWKEY]
+    sources = [c for c in keyed.columns if c != ROWKEY and c not in carry]
     names = sorted(sources + ([ROWKEY] if key_cell else []))
     texts = {c: column_text(keyed, c) for c in sources}
     if key_cell:
         texts[ROWKEY] = F.col(ROWKEY).cast("string")
     wide = keyed.select(
-        F.col(ROWKEY), *[texts[n].alias(f"_v{i}") for i, n in enumerate(names)]
+        F.col(ROWKEY), *[col_of(c) for c in carry], *[texts[n].alias(f"_v{i}") for i, n in enumerate(names)]
     )
     pairs = F.array(
         *[F.struct(F.lit(n).alias("qualifier"), F.col(f"_v{i}").alias("value")) for i, n in enumerate(names)]
     )
-    return wide.select(F.col(ROWKEY), F.inline(pairs))
+    return wide.select(F.col(ROWKEY), *[col_of(c) for c in carry], F.inline(pairs))
 
 
 def cells_null_as_empty(cells: DataFrame, on_null: str = "empty") -> DataFrame:
