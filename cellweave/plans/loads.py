@@ -87,7 +87,9 @@ def rows_to_cells(keyed: DataFrame, spec: LoadSpec) -> DataFrame:
         else:
             cells = cells_from_pairs(keyed, spec.pairs_column)
     else:
-        cells = cells_unpivot(keyed, key_cell=spec.key_kind == "concat")
+        # A source column named like the key column is emitted once, as the key cell.
+        own_key_column = spec.key_kind == "column" and spec.row_key == ROWKEY
+        cells = cells_unpivot(keyed, key_cell=spec.key_kind == "concat" or own_key_column)
     cells = cells_null_as_empty(cells, spec.on_null)
     return cells_stamp(cells, spec.family, spec.ts)
 

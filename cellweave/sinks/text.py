@@ -30,6 +30,7 @@ _READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
