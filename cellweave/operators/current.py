@@ -75,28 +75,40 @@ def read_rows(
     cells: DataFrame,
     qualifiers: dict[str, T.DataType | str],
     family: str | None = "c",
-    key_name: str = "rowkey",
+    key: Column | None = None,
 ) -> DataFrame:
-    """Inverse of the unpivot for one family: one row per key, one column per qualifier.
-
-    ``cells`` are current cells (one per key and qualifier).  Each listed
-    qualifier becomes a column cast from its text with ``try_cast``: text that
-    does not parse, including ``''``, becomes NULL for non-string types.  Names
-    match exactly.  Only keys holding at least one listed qualifier appear.
-    Pivoting with ``max(when(...))`` is a hash aggregate with partial
-    aggregation; no list is collected per key.
+    """Inverse of the unpivot for one family: one row per key, a typed column per qualifier.
+
+    For each listed qualifier the newest version wins (greatest ``ts``, then
+    ``load_id`` when present, then value), and its text is cast back with
+    :func:`text_to_type`: text that does not parse, including ``''``, is NULL
+    for non-string types.  Names match exactly; only keys holding at least one
+    listed qualifier appear.  Version choice and pivot are one aggregation
+    grouped by key (``max(when(qualifier = q, struct(...)))`` per qualifier),
+    so there is one shuffle with partial aggregation before it and no list is
+    collected per key.  ``key`` replaces the row key as grouping column, for
+    instance cast back to the source key type so a later join on it needs no
+    further shuffle.
     """
     names = list(qualifiers)
     c = cells
     if family is not None:
         c = c.where(F.col("family") == family)
     c = c.where(F.col("qualifier").isin(names))
-    text = F.col("value").cast("string") if isinstance(cells.schema["value"].dataType, T.BinaryType) else F.col("value")
-    aggs = [F.max(F.when(F.col("qualifier") == q, text)).alias(q) for q in names]
-    wide = c.groupBy(F.col("rowkey").alias(key_name)).agg(*aggs)
-    out = [F.col(key_name)]
-    for q, t in qualifiers.items():
-        out.append(text_to_type(F.col(q), t).alias(q))
+    if "load_id" in cells.columns:
+        order = version_order()
+    else:
+        order = F.struct(F.col("ts").alias("ts"), F.col("value").alias("value"))
+    aggs = [F.max(F.when(F.col("qualifier") == q, order)).alias(f"_q{i}") for i, q in enumerate(names)]
+    grouping = (F.col("rowkey") if key is None else key).alias("rowkey")
+    wide = c.groupBy(grouping).agg(*aggs)
+    binary = isinstance(cells.schema["value"].dataType, T.BinaryType)
+    out = [F.col("rowkey")]
+    for i, (q, t) in enumerate(qualifiers.items()):
+        text = F.col(f"_q{i}.value")
+        if binary:
+            text = text.cast("string")
+        out.append(text_to_type(text, t).alias(q))
     return wide.select(*out)
 
 

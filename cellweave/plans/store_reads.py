@@ -15,8 +15,7 @@ from cellweave.operators.current import (
     read_cell_versions,
     read_cells_as_of,
     read_latest_cells,
-    text_to_type,
-    version_order,
+    read_rows,
 )
 from cellweave.operators.ordering import with_global_position, with_running_total
 from cellweave.sources.tables import read_cell_table
@@ -44,23 +43,8 @@ CURRENT_ROW_COLUMNS = {
 
 
 def read_current_rows(stored: DataFrame, qualifiers: dict[str, str], family: str = "c") -> DataFrame:
-    """Current state of one family as one row per key, a typed column per qualifier.
-
-    Newest-version selection and pivot happen in one aggregation grouped by
-    row key: for each qualifier, ``max(struct(ts, load_id, value))`` over its
-    cells.  That is one shuffle with partial aggregation before it.
-    """
-    names = list(qualifiers)
-    c = stored.where((F.col("family") == family) & F.col("qualifier").isin(names))
-    aggs = [
-        F.max(F.when(F.col("qualifier") == q, version_order())).alias(f"_q{i}")
-        for i, q in enumerate(names)
-    ]
-    wide = c.groupBy("rowkey").agg(*aggs)
-    out = [F.col("rowkey")]
-    for i, (q, t) in enumerate(qualifiers.items()):
-        out.append(text_to_type(F.col(f"_q{i}.value").cast("string"), t).alias(q))
-    return wide.select(*out)
+    """Current state of one family as one row per key, a typed column per qualifier."""
+    return read_rows(stored, qualifiers, family)
 
 
 def cell_store_current_rows(spark: SparkSession, folder: str) -> DataFrame:
