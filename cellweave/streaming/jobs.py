@@ -29,14 +29,19 @@ from cellweave.sources.tables import read_parquet_table
 from cellweave.spec import LoadSpec
 
 
-def file_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of table ``name`` in ``folder`` as a stream with a fixed schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def file_stream(
+    spark: SparkSession, folder: str, name: str | None, schema, files_per_batch: int = 1
+) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream with a fixed schema.
+
+    With ``name`` only the file ``<name>.parquet`` is read; without it, every
+    Parquet file that lands in the folder.  Each micro-batch takes at most
+    ``files_per_batch`` new files.
+    """
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    return reader.parquet(folder)
 
 
 def run_available(query_writer, checkpoint: str) -> None:
