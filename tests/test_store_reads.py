@@ -68,3 +68,49 @@ def test_split_points_balance(spark, request, which):
     for i, k in enumerate(got, start=1):
         below = sum(1 for x in keys if x < k)
         assert abs(below - i * n / 16) <= 0.02 * n
+
+
+def _value_class(raw: bytes) -> str:
+    import json
+    import re
+
+    if len(raw) == 0:
+        return "empty"
+    try:
+        text = raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return "text"
+    if text in ("true", "false"):
+        return "boolean"
+    if re.fullmatch(r"-?[0-9]+", text):
+        return "integer"
+    if re.fullmatch(r"-?[0-9]+\.[0-9]+", text) or re.fullmatch(r"-?[0-9]+(\.[0-9]+)?[eE][-+]?[0-9]+", text):
+        return "decimal"
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?", text):
+        return "timestamp"
+    if text[:1] in ("{", "["):
+        try:
+            json.loads(text)
+            return "json"
+        except ValueError:
+            pass
+    return "text"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_type_profile_brute_force(spark, request, which):
+    import collections
+
+    folder = request.getfixturevalue(which)
+    current = duckdb_rows(folder, S.CURRENT_CELLS_SQL)
+    counts = collections.defaultdict(collections.Counter)
+    for rowkey, family, qualifier, ts, value, load_id in current:
+        counts[(family, qualifier)][_value_class(bytes(value))] += 1
+    got = {(r["family"], r["qualifier"]): r for r in S.qualifier_type_profile(spark, folder).collect()}
+    assert set(got) == set(counts)
+    for key, c in counts.items():
+        row = got[key]
+        assert {k: row[k] for k in S.TYPE_CLASSES} == {k: c.get(k, 0) for k in S.TYPE_CLASSES}
+        ranked = [k for k in S.TYPE_CLASSES if k != "empty" and c.get(k, 0) > 0]
+        want = max(ranked, key=lambda k: (c[k], -S.TYPE_CLASSES.index(k))) if ranked else "empty"
+        assert row["guess"] == want
