@@ -209,3 +209,21 @@ def test_backfill_matches_latest_day_per_cell(spark, sf001):
         midnight = dt.datetime.strptime(str(day), "%Y%m%d").replace(tzinfo=dt.timezone.utc)
         assert ts == int(midnight.timestamp()) * 1000
         assert value.encode() == v
+
+
+def test_upsert_merges_each_load_once(spark, odd_dir):
+    from cellweave.plans import store_reads
+    from cellweave.sources.tables import read_cell_table
+
+    merged = maintenance.current_table_upsert(spark, odd_dir)
+    want = store_reads.cell_store_current_cells(spark, odd_dir)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, want.collect()))
+    namespace = "upsert_again"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    import tempfile
+
+    base = tempfile.mkdtemp(prefix="upsert-")
+    stored = read_cell_table(spark, odd_dir)
+    assert maintenance.merge_load(spark, stored, 1, namespace, "cur", base, 4) is True
+    assert maintenance.merge_load(spark, stored, 1, namespace, "cur", base, 4) is False
+    assert maintenance.last_merged_load(spark, f"`{namespace}`.`cur`") == 1
