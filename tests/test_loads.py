@@ -227,3 +227,46 @@ def test_upsert_merges_each_load_once(spark, odd_dir):
     assert maintenance.merge_load(spark, stored, 1, namespace, "cur", base, 4) is True
     assert maintenance.merge_load(spark, stored, 1, namespace, "cur", base, 4) is False
     assert maintenance.last_merged_load(spark, f"`{namespace}`.`cur`") == 1
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_props_join_and_documents(spark, request, which):
+    import json
+
+    folder = request.getfixturevalue(which)
+    cols, types, rows = _source(folder, "events")
+    want = collections.Counter()
+    for r in rows:
+        d = dict(zip(cols, r))
+        try:
+            obj = json.loads(d["props"]) if d["props"] is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            continue
+        for name, v in obj.items():
+            if v is None:
+                text = ""
+            elif isinstance(v, str):
+                text = v
+            else:
+                text = json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+            want[(str(d["event_id"]), name, text)] += 1
+    assert _got(source_cells.events_props_map_cells(spark, folder)) == want
+
+    channels = {r[0]: r for r in _source(folder, "channel_ref")[2]}
+    s_cols, s_types, s_rows = _source(folder, "share_history")
+    joined = collections.Counter()
+    for r in s_rows:
+        d = dict(zip(s_cols, r))
+        ch = channels.get(d["channel"])
+        if ch is None:
+            continue
+        k = str(d["share_id"])
+        for q, v in (("share_id", k), ("user_id", str(d["user_id"])), ("dt", "" if d["dt"] is None else str(d["dt"])),
+                     ("channel_name", ch[1]), ("category", ch[2]), ("rowkey", k)):
+            joined[(k, q, v)] += 1
+    assert _got(source_cells.share_channel_join_load(spark, folder)) == joined
+
+    docs = _cells(folder, "documents", lambda d: str(d["doc_id"]), key_cell=False)
+    assert _got(table_loads.documents_text_cells(spark, folder), binary=True) == docs
