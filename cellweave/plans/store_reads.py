@@ -343,6 +343,78 @@ def load_diff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compaction_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (family, qualifier): what a major compaction would keep and what it would drop.
+
+    ``stored_cells`` and ``stored_bytes`` count every stored cell (key and value
+    bytes); ``current_cells`` and ``current_bytes`` count the newest version per
+    cell, which compaction keeps; ``droppable_cells`` and ``droppable_bytes`` are
+    the difference.  Both sides are grouped aggregations on the same small key,
+    joined at the end.
+    """
+    stored = _cells(spark, folder)
+    size = F.length("rowkey") + F.length("value")
+    before = stored.groupBy("family", "qualifier").agg(
+        F.count(F.lit(1)).alias("stored_cells"), F.sum(size).cast("long").alias("stored_bytes")
+    )
+    after = read_latest_cells(stored).groupBy("family", "qualifier").agg(
+        F.count(F.lit(1)).alias("current_cells"), F.sum(size).cast("long").alias("current_bytes")
+    )
+    both = before.join(after, ["family", "qualifier"])
+    return both.select(
+        "family",
+        "qualifier",
+        "stored_cells",
+        "current_cells",
+        (F.col("stored_cells") - F.col("current_cells")).alias("droppable_cells"),
+        "stored_bytes",
+        "current_bytes",
+        (F.col("stored_bytes") - F.col("current_bytes")).alias("droppable_bytes"),
+    )
+
+
+def load_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load: first and last row key (hex), cells, and how many other loads overlap its range.
+
+    A point read of a key must open every load whose range covers it, so the
+    overlap count shows how far reads fan out before compaction.  Overlaps are
+    counted with a sweep instead of pairing loads: with ``starts`` the number of
+    loads whose first key is at most this load's last key, and ``ends`` the
+    number whose last key is below this load's first key, the overlapping
+    others are ``starts - ends - 1``.  Both counts are distributed running
+    totals over the loads' end points.
+    """
+    per_load = _cells(spark, folder).groupBy("load_id").agg(
+        F.min("rowkey").alias("first_key"), F.max("rowkey").alias("last_key"), F.count(F.lit(1)).alias("cells")
+    )
+    # Events sort by key; at an equal key, the kind decides whether the point counts as before.
+    starts = per_load.select(F.col("first_key").alias("k"), F.lit(0).alias("kind"), F.lit(1).alias("w"),
+                             F.lit(None).cast("long").alias("q")).unionByName(
+        per_load.select(F.col("last_key").alias("k"), F.lit(1).alias("kind"), F.lit(0).alias("w"),
+                        F.col("load_id").alias("q")))
+    ends = per_load.select(F.col("last_key").alias("k"), F.lit(1).alias("kind"), F.lit(1).alias("w"),
+                           F.lit(None).cast("long").alias("q")).unionByName(
+        per_load.select(F.col("first_key").alias("k"), F.lit(0).alias("kind"), F.lit(0).alias("w"),
+                        F.col("load_id").alias("q")))
+    started = (
+        with_running_total(starts, ["k", "kind"], "w", "starts")
+        .where(F.col("q").isNotNull())
+        .select(F.col("q").alias("load_id"), "starts")
+    )
+    ended = (
+        with_running_total(ends, ["k", "kind"], "w", "ends")
+        .where(F.col("q").isNotNull())
+        .select(F.col("q").alias("load_id"), "ends")
+    )
+    return per_load.join(started, "load_id").join(ended, "load_id").select(
+        "load_id",
+        F.hex("first_key").alias("first_key_hex"),
+        F.hex("last_key").alias("last_key_hex"),
+        "cells",
+        (F.col("starts") - F.col("ends") - 1).cast("long").alias("overlapping_loads"),
+    )
+
+
 # Reference SQL (DuckDB) stating what each report returns, used by the tests.
 
 CURRENT_CELLS_SQL = """
@@ -470,3 +542,27 @@ SELECT hex(rowkey) AS rowkey_hex,
        max(CASE WHEN qualifier = 'last_seen' THEN TRY_CAST(decode(value) AS TIMESTAMP) END) AS last_seen
 FROM cur GROUP BY rowkey
 """
+
+COMPACTION_SAVINGS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier
+                                 ORDER BY ts DESC, load_id DESC, value DESC) AS rn
+    FROM cell_store) WHERE rn = 1),
+b AS (SELECT family, qualifier, count(*) AS stored_cells,
+             sum(octet_length(rowkey) + octet_length(value))::BIGINT AS stored_bytes
+      FROM cell_store GROUP BY family, qualifier),
+a AS (SELECT family, qualifier, count(*) AS current_cells,
+             sum(octet_length(rowkey) + octet_length(value))::BIGINT AS current_bytes
+      FROM cur GROUP BY family, qualifier)
+SELECT family, qualifier, stored_cells, current_cells, stored_cells - current_cells AS droppable_cells,
+       stored_bytes, current_bytes, stored_bytes - current_bytes AS droppable_bytes
+FROM b JOIN a USING (family, qualifier)
+"""
+
+LOAD_KEY_RANGES_SQL = """
+WITH l AS (SELECT load_id, min(rowkey) AS f, max(rowkey) AS t, count(*) AS cells FROM cell_store GROUP BY load_id)
+SELECT a.load_id, hex(a.f) AS first_key_hex, hex(a.t) AS last_key_hex, a.cells,
+       (SELECT count(*) FROM l b WHERE b.load_id <> a.load_id AND b.f <= a.t AND b.t >= a.f) AS overlapping_loads
+FROM l a
+"""

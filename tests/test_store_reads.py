@@ -22,6 +22,8 @@ CASES = [
     (S.latest_load_touched_rows, S.LATEST_LOAD_TOUCHED_ROWS_SQL),
     (S.load_diff, S.LOAD_DIFF_SQL),
     (S.cell_store_current_rows, S.CURRENT_ROWS_SQL),
+    (S.compaction_savings, S.COMPACTION_SAVINGS_SQL),
+    (S.load_key_ranges, S.LOAD_KEY_RANGES_SQL),
 ]
 
 
