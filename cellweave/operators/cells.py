@@ -102,7 +102,7 @@ def cells_from_pairs(keyed: DataFrame, pairs_column: str) -> DataFrame:
 def cells_stamp(cells: DataFrame, family: str = "c", ts: int | None = None) -> DataFrame:
     """Give every cell of a load one family and one version (epoch milliseconds).
 
-    Without ``ts`` the version is the driver's clock, read once per load.
+    Without ``ts`` the version is the Spark driver's clock, read once per load.
     """
     if ts is None:
         import time

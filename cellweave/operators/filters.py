@@ -37,7 +37,7 @@ def filter_incr_equals(rows: DataFrame, field: str, value: str) -> DataFrame:
 
 
 def _typed_literal(rows: DataFrame, value: str, ftype: T.DataType) -> Column:
-    """The increment value as a literal of ``ftype``, checked on the driver."""
+    """The increment value as a literal of ``ftype``, checked on the Spark driver."""
     if isinstance(ftype, T.StringType):
         return F.lit(value)
     probe = rows.sparkSession.range(1).select(F.lit(value).try_cast(ftype).alias("v")).first()

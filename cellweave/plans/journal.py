@@ -164,7 +164,7 @@ def missing_increment_days(spark: SparkSession, folder: str) -> DataFrame:
     return days.join(covered, F.col("dt").cast("string") == F.col("day_text"), "left_anti").select("dt", "rows")
 
 
-# Reference SQL (DuckDB) stating what each report returns, used by the tests.
+# DuckDB SQL stating what each report returns, used by the tests.
 
 _LATEST_EVENTS = """
 WITH j AS (SELECT DISTINCT * FROM load_journal),

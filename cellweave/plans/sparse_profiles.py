@@ -115,7 +115,7 @@ def sparse_profiles_wide(spark: SparkSession, folder: str) -> DataFrame:
     return profiles_wide(sparse_profile_upsert(spark, folder), WIDE_ATTRIBUTES)
 
 
-# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+# DuckDB SQL stating what each job returns, used by the tests.
 
 _WRITES_SQL = """
 WITH usable AS (

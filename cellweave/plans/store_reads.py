@@ -415,7 +415,7 @@ def load_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what each report returns, used by the tests.
+# DuckDB SQL stating what each report returns, used by the tests.
 
 CURRENT_CELLS_SQL = """
 SELECT rowkey, family, qualifier, ts, value, load_id FROM (

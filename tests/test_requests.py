@@ -9,7 +9,7 @@ from tests.oracle import assert_same, duckdb_rows
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_validation_matches_reference_sql(spark, request, which):
+def test_validation_matches_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(requests.load_request_validation(spark, folder), folder, requests.LOAD_REQUEST_VALIDATION_SQL)
 

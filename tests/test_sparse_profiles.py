@@ -1,4 +1,4 @@
-"""Sparse profile jobs checked against reference SQL."""
+"""Sparse profile jobs checked against DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
 
