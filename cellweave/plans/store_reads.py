@@ -119,17 +119,30 @@ def key_prefix_scan(spark: SparkSession, folder: str, prefix: bytes = ACCOUNT_PR
 def hot_rowkeys_topk(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` row keys holding the most stored cells, with their qualifier and load counts.
 
-    Counting is one grouped aggregation; the top ``k`` is taken per partition
-    and merged (``TakeOrderedAndProject``), never by sorting everything.
+    Cells are counted per key in one grouped aggregation (partial before the
+    shuffle) and the top ``k`` is taken per partition and merged, never by
+    sorting everything.  The ``k`` winners (at most ``k`` rows, whatever the
+    table size) come back to the Spark driver, and the distinct qualifier and
+    load counts are taken only for those keys: an ``IN`` filter that reaches
+    the Parquet scan and skips row groups outside the keys.
     """
-    per_key = _cells(spark, folder).groupBy("rowkey").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.count_distinct("family", "qualifier").alias("qualifiers"),
-        F.count_distinct("load_id").alias("loads"),
+    cells = _cells(spark, folder)
+    per_key = cells.groupBy("rowkey").agg(F.count(F.lit(1)).alias("cells"))
+    winners = per_key.orderBy(F.col("cells").desc(), F.col("rowkey").asc()).limit(k).collect()
+    top = spark.createDataFrame(winners, "rowkey BINARY, cells BIGINT")
+    keys = [bytearray(r["rowkey"]) for r in winners]
+    details = (
+        cells.where(F.col("rowkey").isin(keys))
+        .groupBy("rowkey")
+        .agg(
+            F.count_distinct("family", "qualifier").alias("qualifiers"),
+            F.count_distinct("load_id").alias("loads"),
+        )
     )
-    top = per_key.orderBy(F.col("cells").desc(), F.col("rowkey").asc()).limit(k)
     w = Window.orderBy(F.col("cells").desc(), F.col("rowkey").asc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "rowkey", "cells", "qualifiers", "loads")
+    return top.join(details, "rowkey").select(
+        F.row_number().over(w).cast("int").alias("rank"), "rowkey", "cells", "qualifiers", "loads"
+    )
 
 
 def approx_distinct_rowkeys_per_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,15 +335,16 @@ def load_diff(spark: SparkSession, folder: str) -> DataFrame:
 
     Only cells the newest load wrote can change, and they change exactly when
     its best version beats the earlier current one.  So the newest load's cells
-    are reduced to their best version and left-joined to the earlier current
-    state; the rest of the table is never compared.
+    are reduced to their best version, older cells are cut down to the keys it
+    wrote (a semi join, broadcast by adaptive execution when the load is small)
+    before their versions are resolved, and the two are left-joined.
     """
     stored = _cells(spark, folder)
     latest = _latest_load_id(stored)
     newest = read_latest_cells(stored.where(F.col("load_id") == latest))
-    before = read_latest_cells(stored.where(F.col("load_id") < latest)).select(
-        *CELL_KEY, F.struct("ts", "load_id", "value").alias("_old")
-    )
+    # Older cells of keys the newest load did not write cannot change; drop them before resolving.
+    older = stored.where(F.col("load_id") < latest).join(newest.select(*CELL_KEY), CELL_KEY, "left_semi")
+    before = read_latest_cells(older).select(*CELL_KEY, F.struct("ts", "load_id", "value").alias("_old"))
     joined = newest.join(before, CELL_KEY, "left")
     wins = F.col("_old").isNull() | (F.struct("ts", "load_id", "value") > F.col("_old"))
     changed = F.col("_old").isNull() | (F.col("value") != F.col("_old.value"))
