@@ -15,6 +15,7 @@ from cellweave.operators.current import (
     read_cell_versions,
     read_cells_as_of,
     read_latest_cells,
+    read_latest_cells_for_keys,
     read_rows,
 )
 from cellweave.operators.ordering import with_global_position, with_running_total
@@ -322,12 +323,13 @@ def _latest_load_id(stored: DataFrame):
 def latest_load_touched_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Full current state of every row key the newest load wrote, older loads' cells included.
 
-    The version aggregation runs first (partial, skew-safe), then a semi join
-    keeps the touched keys.
+    Versions are resolved only for the touched keys: a bounded key set is
+    broadcast and filters the cells first; a larger one is applied after the
+    (partial, skew-safe) version aggregation.
     """
     stored = _cells(spark, folder)
     touched = stored.where(F.col("load_id") == _latest_load_id(stored)).select("rowkey").distinct()
-    return read_latest_cells(stored).join(touched, "rowkey", "left_semi").select(*STORED_OUT)
+    return read_latest_cells_for_keys(stored, touched, ["rowkey"]).select(*STORED_OUT)
 
 
 def load_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,16 +337,18 @@ def load_diff(spark: SparkSession, folder: str) -> DataFrame:
 
     Only cells the newest load wrote can change, and they change exactly when
     its best version beats the earlier current one.  So the newest load's cells
-    are reduced to their best version, older cells are cut down to the keys it
-    wrote (a semi join, broadcast by adaptive execution when the load is small)
-    before their versions are resolved, and the two are left-joined.
+    are reduced to their best version, the older cells' versions are resolved
+    only for the keys it wrote (see ``read_latest_cells_for_keys``), and the two
+    are left-joined.
     """
     stored = _cells(spark, folder)
     latest = _latest_load_id(stored)
     newest = read_latest_cells(stored.where(F.col("load_id") == latest))
-    # Older cells of keys the newest load did not write cannot change; drop them before resolving.
-    older = stored.where(F.col("load_id") < latest).join(newest.select(*CELL_KEY), CELL_KEY, "left_semi")
-    before = read_latest_cells(older).select(*CELL_KEY, F.struct("ts", "load_id", "value").alias("_old"))
+    # Older cells of keys the newest load did not write cannot change.
+    older = stored.where(F.col("load_id") < latest)
+    before = read_latest_cells_for_keys(older, newest.select(*CELL_KEY), CELL_KEY).select(
+        *CELL_KEY, F.struct("ts", "load_id", "value").alias("_old")
+    )
     joined = newest.join(before, CELL_KEY, "left")
     wins = F.col("_old").isNull() | (F.struct("ts", "load_id", "value") > F.col("_old"))
     changed = F.col("_old").isNull() | (F.col("value") != F.col("_old.value"))

@@ -239,3 +239,14 @@ def test_decimal_and_float_text(spark):
     )
     cells = {r["qualifier"]: r["value"] for r in make_cells(df, spec(row_key="k", key_kind="column")).collect()}
     assert cells["a"] == "-12.5000" and cells["s"] == "1.0E-4" and cells["n"] == "NaN"
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_latest_cells_for_keys_both_ways(spark, limit):
+    from cellweave.operators.current import read_latest_cells_for_keys
+
+    stored = _stored(spark, REPEATED_LOADS)
+    keys = spark.createDataFrame([(b"1",), (b"4",)], "rowkey BINARY")
+    got = read_latest_cells_for_keys(stored, keys, ["rowkey"], limit=limit)
+    rows = sorted((bytes(r["rowkey"]), r["qualifier"], bytes(r["value"])) for r in got.collect())
+    assert rows == [(b"1", "city", b"x"), (b"1", "name", b"a2"), (b"4", "name", b"d2")]
