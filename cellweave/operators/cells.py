@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweave.functions.text import col_of, column_text
+from cellweave.functions.text import col_of, column_text, render_text
 from cellweave.operators.keys import ROWKEY
 
 CELL_COLUMNS = ["rowkey", "family", "qualifier", "ts", "value"]
@@ -23,6 +23,11 @@ STORED_SCHEMA = (
 )
 
 
+def values_to_text(keyed: DataFrame) -> DataFrame:
+    """Render every source column of a keyed table as text; the key stays as it is."""
+    return render_text(keyed, [c for c in keyed.columns if c != ROWKEY])
+
+
 def cells_unpivot(keyed: DataFrame, key_cell: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """One cell per row and column, qualifier = column name, value = its text.
 

@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.operators.aggregates import observe_rows
 from cellweave.operators.cells import (
     cells_from_map,
     cells_from_pairs,
@@ -126,11 +127,10 @@ def run_load(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None)
         rows = source_rows(spark, spec)
     keyed = key_rows(select_increment(rows, spec), spec)
     ranged = range_partition_rows(keyed, spec.num_files)
-    obs = Observation(f"load_{spec.namespace}_{spec.table}_{spec.load_id}")
     bad = F.col(ROWKEY).isNull() | (F.length(ROWKEY) == 0)
-    observed = ranged.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
+    observed, obs = observe_rows(
+        ranged,
+        f"load_{spec.namespace}_{spec.table}_{spec.load_id}",
         F.coalesce(F.sum(F.when(bad, 1).otherwise(0)), F.lit(0)).alias("bad_keys"),
     )
     valid = filter_valid_rowkey(observed, _key_policy(spec))
@@ -150,3 +150,17 @@ def run_load(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None)
         bad_keys=int(counts["bad_keys"]) if counts else None,
         cells=cells,
     )
+
+
+def load_full(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None) -> LoadResult:
+    """Load every row of the source as one load; the spec's mode must be full."""
+    if spec.effective_mode != "full":
+        raise ValueError(f"a full load needs mode 'full', not {spec.mode!r}")
+    return run_load(spark, spec, rows)
+
+
+def load_incremental(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None) -> LoadResult:
+    """Load one increment (``incr`` or ``since``) on top of the existing target as a new load."""
+    if spec.effective_mode not in ("incr", "since"):
+        raise ValueError(f"an incremental load needs mode 'incr' or 'since', not {spec.mode!r}")
+    return run_load(spark, spec, rows)

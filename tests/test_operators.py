@@ -250,3 +250,33 @@ def test_latest_cells_for_keys_both_ways(spark, limit):
     got = read_latest_cells_for_keys(stored, keys, ["rowkey"], limit=limit)
     rows = sorted((bytes(r["rowkey"]), r["qualifier"], bytes(r["value"])) for r in got.collect())
     assert rows == [(b"1", "city", b"x"), (b"1", "name", b"a2"), (b"4", "name", b"d2")]
+
+
+def test_load_entry_points_check_mode(spark, demo):
+    from cellweave.plans.loads import load_full, load_incremental
+
+    base = tempfile.mkdtemp(prefix="modes-")
+    with pytest.raises(ValueError):
+        load_full(spark, spec(base_dir=base, mode="incr", incr_field="dt", incr_value="20211101"), demo)
+    with pytest.raises(ValueError):
+        load_incremental(spark, spec(base_dir=base), demo)
+    done = load_incremental(spark, spec(namespace="modes_ns", base_dir=base, mode="incr", incr_field="dt",
+                                        incr_value="20211101", load_id=5), demo)
+    assert done.rows == 2 and done.cells.count() == 8
+
+
+def test_text_and_count_operators(spark, demo):
+    from cellweave.operators.aggregates import load_row_count
+    from cellweave.operators.cells import values_to_text
+    from cellweave.operators.keys import rowkey_expr
+    from cellweave.operators.ordering import sort_qualifiers
+
+    keyed = rowkey_expr(demo, "id,'_',dt")
+    texts = values_to_text(keyed)
+    assert [f.dataType.simpleString() for f in texts.schema.fields] == ["string"] * 4
+    assert load_row_count(keyed).first()["rows"] == 3
+    cells = sort_qualifiers(make_cells(demo, spec()).repartition(1))
+    per_key = {}
+    for r in cells.collect():
+        per_key.setdefault(r["rowkey"], []).append(r["qualifier"])
+    assert all(q == sorted(q) for q in per_key.values())
