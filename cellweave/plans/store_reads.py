@@ -170,6 +170,11 @@ def rowkey_split_points(spark: SparkSession, folder: str, ranges: int = 16) -> D
     targets; it is returned once and the splits are numbered in key order.
     """
     per_key = _cells(spark, folder).groupBy("rowkey").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.orderBy("rowkey")
+    if per_key.count() <= ranges:
+        # Too few keys to fill every range: each key but the first starts a range.
+        few = per_key.select("rowkey").where(F.col("rowkey") > per_key.agg(F.min("rowkey")).scalar())
+        return few.select(F.row_number().over(w).cast("int").alias("split_index"), F.col("rowkey").alias("split_key"))
     placed = with_running_total(per_key, ["rowkey"], "n", "before")
     total = per_key.agg(F.sum("n")).scalar()
     first_target = F.ceil(F.col("before") * ranges / total)
@@ -191,7 +196,6 @@ def rowkey_split_points(spark: SparkSession, folder: str, ranges: int = 16) -> D
         F.when(take_next, after).otherwise(F.col("before")).alias("before")
     ).distinct()
     keys = placed.join(chosen, "before", "left_semi")
-    w = Window.orderBy("rowkey")
     return keys.select(F.row_number().over(w).cast("int").alias("split_index"), F.col("rowkey").alias("split_key"))
 
 

@@ -116,3 +116,13 @@ def test_type_profile_brute_force(spark, request, which):
         ranked = [k for k in S.TYPE_CLASSES if k != "empty" and c.get(k, 0) > 0]
         want = max(ranked, key=lambda k: (c[k], -S.TYPE_CLASSES.index(k))) if ranked else "empty"
         assert row["guess"] == want
+
+
+def test_split_points_with_few_keys(spark, tmp_path):
+    from cellweave.operators.cells import STORED_SCHEMA
+
+    # A small stored table made up for the test: four keys, one of them hot.
+    rows = [(k.encode(), "c", "q", 1, b"v", 1) for k, n in (("a", 1), ("b", 50), ("c", 2), ("d", 3)) for _ in range(n)]
+    spark.createDataFrame(rows, STORED_SCHEMA).write.parquet(str(tmp_path / "cell_store.parquet"))
+    got = [(r["split_index"], bytes(r["split_key"])) for r in S.rowkey_split_points(spark, str(tmp_path)).orderBy("split_index").collect()]
+    assert got == [(1, b"b"), (2, b"c"), (3, b"d")]
