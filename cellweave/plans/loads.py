@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.operators.aggregates import observe_rows
@@ -113,18 +113,13 @@ def source_rows(spark: SparkSession, spec: LoadSpec) -> DataFrame:
     return scan_sql(spark, spec.source)
 
 
-def run_load(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None) -> LoadResult:
-    """Load ``rows`` (or the spec's source) into the target as load ``spec.load_id``.
+def load_plan(rows: DataFrame, spec: LoadSpec) -> tuple[DataFrame, Observation]:
+    """The stored, key-ordered cells a load writes, and the observation that counts its rows.
 
-    The spec is validated before anything is read.  The target is created if
-    absent.  An already attached load is skipped.  Nothing is ever truncated:
-    rows deleted at the source stay in earlier loads.
+    The plan has one exchange: the keyed rows are range-partitioned by key
+    before they become cells.  The observation (rows seen, rows with a bad
+    key) is read after the plan has run.
     """
-    spec.validate(needs_source=rows is None)
-    if spec.base_dir is None:
-        raise ValueError("a load needs base_dir")
-    if rows is None:
-        rows = source_rows(spark, spec)
     keyed = key_rows(select_increment(rows, spec), spec)
     ranged = range_partition_rows(keyed, spec.num_files)
     bad = F.col(ROWKEY).isNull() | (F.length(ROWKEY) == 0)
@@ -135,7 +130,22 @@ def run_load(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None)
     )
     valid = filter_valid_rowkey(observed, _key_policy(spec))
     stored = cells_to_bytes(rows_to_cells(valid, spec))
-    ordered = sort_cells(stored, ranged=True)
+    return sort_cells(stored, ranged=True), obs
+
+
+def run_load(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None) -> LoadResult:
+    """Load ``rows`` (or the spec's source) into the target as load ``spec.load_id``.
+
+    The spec is validated before anything is read.  The target is created if
+    absent.  An already attached load is skipped.  Nothing is ever truncated:
+    rows deleted at the source stay in earlier loads.
+    """
+    spec.validate(needs_source=rows is None)
+    if spec.base_dir is None:
+        raise ValueError("a load needs base_dir")
+    if rows is None:
+        rows = source_rows(spark, spec)
+    ordered, obs = load_plan(rows, spec)
     qualified, path = sink_table(ordered, spec.base_dir, spec.namespace, spec.table, spec.load_id)
     counts = obs.get if path is not None else {}
     converted = None

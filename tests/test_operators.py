@@ -280,3 +280,16 @@ def test_text_and_count_operators(spark, demo):
     for r in cells.collect():
         per_key.setdefault(r["rowkey"], []).append(r["qualifier"])
     assert all(q == sorted(q) for q in per_key.values())
+
+
+def test_load_plan_has_one_exchange_and_no_python(spark, sf001):
+    from cellweave.plans.loads import load_plan
+    from cellweave.sources.tables import read_parquet_table
+
+    rows = read_parquet_table(spark, sf001, "share_history")
+    ordered, _ = load_plan(rows, spec(row_key="user_id,'_',share_id", mode="incr", incr_field="dt",
+                                      incr_value="20261115"))
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(rowkey" in plan
+    assert "EqualTo(dt,20261115)" in plan
+    assert "Python" not in plan
