@@ -1,0 +1 @@
+"""cellweave: load relational tables into sorted, versioned cells and read them back, on Spark."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: keys, filters, cells, ordering, version resolution."""

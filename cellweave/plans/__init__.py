@@ -1,0 +1 @@
+"""Jobs over whole tables, each a function of (spark, folder)."""

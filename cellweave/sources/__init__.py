@@ -1,0 +1 @@
+"""Where rows come from: catalog tables, views, SQL relations and Parquet folders."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the load and of the current-state reads."""
