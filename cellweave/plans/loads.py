@@ -17,6 +17,7 @@ sampling pass does not count them twice.
 from __future__ import annotations
 
 import dataclasses
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ from cellweave.operators.keys import (
     rowkey_hex,
 )
 from cellweave.operators.ordering import range_partition_rows, sort_cells
-from cellweave.sinks.table import sink_table
+from cellweave.functions.hexkey import hex_key_reason
+from cellweave.functions.text import quote_name
+from cellweave.sinks.table import sink_table, table_root
 from cellweave.sources.tables import scan_sql
 from cellweave.spec import LoadSpec
 
@@ -54,6 +57,7 @@ class LoadResult:
     rows: int | None
     bad_keys: int | None
     cells: DataFrame
+    quarantine_path: str | None = None
 
     @property
     def skipped(self) -> bool:
@@ -151,6 +155,9 @@ def run_load(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None)
     converted = None
     if counts:
         converted = int(counts["rows"]) - int(counts["bad_keys"])
+    quarantined = None
+    if spec.on_bad_key == "quarantine" and counts and int(counts["bad_keys"]) > 0:
+        quarantined = write_quarantine(rows, spec)
     cells = spark.table(qualified).where(F.col("load_id") == F.lit(int(spec.load_id)))
     return LoadResult(
         table=qualified,
@@ -159,9 +166,37 @@ def run_load(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None)
         rows=converted,
         bad_keys=int(counts["bad_keys"]) if counts else None,
         cells=cells,
+        quarantine_path=quarantined,
     )
 
 
+def bad_key_reason(keyed: DataFrame, spec: LoadSpec):
+    """Why a keyed row cannot be loaded, or NULL when its key is usable."""
+    if spec.key_kind == "hex":
+        return hex_key_reason(F.col(quote_name(spec.row_key)))
+    return F.when(F.col(ROWKEY).isNull(), F.lit("null")).when(F.length(ROWKEY) == 0, F.lit("empty"))
+
+
+def write_quarantine(rows: DataFrame, spec: LoadSpec) -> str:
+    """Write the rows of this load whose key is unusable, with the reason, beside the load.
+
+    They go to ``<base>/<namespace>/<table>/quarantine/load_id=<n>/attempt-<id>``
+    as Parquet: every source column plus ``reason``.  Only rows that failed the
+    key check are read back out of the source, in a separate pass.
+    """
+    keyed = key_rows(select_increment(rows, spec), spec)
+    reason = bad_key_reason(keyed, spec)
+    bad = keyed.where(reason.isNotNull()).select(reason.alias("reason"), *[
+        F.col(quote_name(c)) for c in keyed.columns if c != ROWKEY
+    ])
+    path = (
+        f"{table_root(spec.base_dir, spec.namespace, spec.table)}/quarantine/load_id={int(spec.load_id)}"
+        f"/attempt-{uuid.uuid4().hex[:12]}"
+    )
+    bad.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def load_full(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None) -> LoadResult:
     """Load every row of the source as one load; the spec's mode must be full."""
     if spec.effective_mode != "full":

@@ -293,3 +293,17 @@ def test_load_plan_has_one_exchange_and_no_python(spark, sf001):
     assert plan.count("Exchange") == 1 and "rangepartitioning(rowkey" in plan
     assert "EqualTo(dt,20261115)" in plan
     assert "Python" not in plan
+
+
+def test_bad_keys_go_to_quarantine(spark):
+    # Hex keys made up for the test: two usable, three not.
+    df = spark.createDataFrame(
+        [("00ff", {"a": "1"}), ("7F", {"a": "2"}), ("abc", {"a": "3"}), ("zz", {"a": "4"}), (None, {"a": "5"})],
+        "k STRING, m MAP<STRING,STRING>",
+    )
+    base = tempfile.mkdtemp(prefix="quarantine-")
+    done = run_load(spark, spec(namespace="quarantine_ns", table="hex_cells", row_key="k", key_kind="hex",
+                                pairs_column="m", on_bad_key="quarantine", base_dir=base), df)
+    assert done.rows == 2 and done.bad_keys == 3 and done.cells.count() == 2
+    bad = {(r["k"], r["reason"]) for r in spark.read.parquet(done.quarantine_path).collect()}
+    assert bad == {("abc", "odd_length"), ("zz", "not_hex"), (None, "null")}
