@@ -307,3 +307,19 @@ def test_bad_keys_go_to_quarantine(spark):
     assert done.rows == 2 and done.bad_keys == 3 and done.cells.count() == 2
     bad = {(r["k"], r["reason"]) for r in spark.read.parquet(done.quarantine_path).collect()}
     assert bad == {("abc", "odd_length"), ("zz", "not_hex"), (None, "null")}
+
+
+def test_backfill_rerun_skips_attached_days(spark, demo):
+    from cellweave.plans.maintenance import backfill_days
+
+    base = tempfile.mkdtemp(prefix="backfill-")
+    s = spec(namespace="backfill_ns", table="days", base_dir=base, row_key="id,'_',dt")
+    table = backfill_days(spark, demo, s)
+    parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+    assert parts == ["load_id=20211101", "load_id=20211102"]
+    assert spark.table(table).count() == 12
+    more = demo.unionByName(spark.createDataFrame([(4, "new", 20211103)], "id INT, name STRING, dt INT"))
+    backfill_days(spark, more, s)
+    assert spark.table(table).count() == 16
+    versions = {r["load_id"]: r["ts"] for r in spark.table(table).select("load_id", "ts").distinct().collect()}
+    assert versions[20211103] == int(dt.datetime(2021, 11, 3, tzinfo=dt.timezone.utc).timestamp()) * 1000
