@@ -72,12 +72,14 @@ def load_duration_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def load_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """After a stop: per load, its last status and whether to do nothing, attach or restage.
+def recovery_plan(journal: DataFrame) -> DataFrame:
+    """Per load of a journal: last status and time, attempts, whether it was ever attached,
+    the action a restart takes ('none', 'attach' or 'restage') and the folder of its last event.
 
-    A load attached once is never staged again, whatever came later.
+    A load attached once is never staged again, whatever came later.  Exact
+    repeated log lines count once.
     """
-    ev = latest_events(_journal(spark, folder))
+    ev = latest_events(journal.dropDuplicates())
     attached = F.col("_attached") == 1
     return ev.select(
         "load_id",
@@ -89,9 +91,15 @@ def load_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("_last.status") == "staged", "attach")
         .otherwise("restage")
         .alias("action"),
+        F.col("_last.staging_path").alias("staging_path"),
     )
 
 
+def load_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """After a stop: per load, its last status and whether to do nothing, attach or restage."""
+    return recovery_plan(read_parquet_table(spark, folder, "load_journal")).drop("staging_path")
+
+
 def staging_cleanup_list(spark: SparkSession, folder: str) -> DataFrame:
     """Staging folders of loads that failed last and were never attached: safe to remove."""
     ev = latest_events(_journal(spark, folder))

@@ -17,6 +17,7 @@ sampling pass does not count them twice.
 from __future__ import annotations
 
 import dataclasses
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,7 +43,16 @@ from cellweave.operators.keys import (
 from cellweave.operators.ordering import range_partition_rows, sort_cells
 from cellweave.functions.hexkey import hex_key_reason
 from cellweave.functions.text import quote_name
-from cellweave.sinks.table import sink_table, table_root
+from cellweave.sinks.journal import log_event
+from cellweave.sinks.table import (
+    attach_files,
+    create_target_table,
+    is_attached,
+    new_attempt_dir,
+    sink_sorted_files,
+    staging_dir,
+    table_root,
+)
 from cellweave.sources.tables import scan_sql
 from cellweave.spec import LoadSpec
 
@@ -137,21 +147,62 @@ def load_plan(rows: DataFrame, spec: LoadSpec) -> tuple[DataFrame, Observation]:
     return sort_cells(stored, ranged=True), obs
 
 
-def run_load(spark: SparkSession, spec: LoadSpec, rows: DataFrame | None = None) -> LoadResult:
+def stage_and_attach(
+    spark: SparkSession,
+    ordered: DataFrame,
+    spec: LoadSpec,
+    qualified: str,
+    journal: str | None = None,
+    spec_id: int = 0,
+) -> str:
+    """Write the load's files into a new attempt folder, then attach them; journal each step."""
+    home = staging_dir(spec.base_dir, spec.namespace, spec.table, spec.load_id)
+
+    def log(status: str, where: str, message: str | None = None) -> None:
+        if journal is not None:
+            log_event(spark, journal, spec, status, where, message, spec_id)
+
+    log("started", home)
+    try:
+        path = sink_sorted_files(ordered, new_attempt_dir(spec.base_dir, spec.namespace, spec.table, spec.load_id))
+        log("staged", path)
+        attach_files(spark, qualified, spec.load_id, path)
+    except Exception as exc:
+        log("failed", home, str(exc).splitlines()[0][:1000] if str(exc) else type(exc).__name__)
+        raise
+    log("attached", path)
+    return path
+
+
+def run_load(
+    spark: SparkSession,
+    spec: LoadSpec,
+    rows: DataFrame | None = None,
+    journal: str | None = None,
+    spec_id: int = 0,
+) -> LoadResult:
     """Load ``rows`` (or the spec's source) into the target as load ``spec.load_id``.
 
     The spec is validated before anything is read.  The target is created if
     absent.  An already attached load is skipped.  Nothing is ever truncated:
-    rows deleted at the source stay in earlier loads.
+    rows deleted at the source stay in earlier loads.  Without a fixed ``ts``
+    the version is the Spark driver's clock, read once.  With ``journal`` (a
+    folder) every step is logged there, so a restart can resume the load.
     """
     spec.validate(needs_source=rows is None)
     if spec.base_dir is None:
         raise ValueError("a load needs base_dir")
+    if spec.ts is None:
+        spec = dataclasses.replace(spec, ts=int(time.time() * 1000))
     if rows is None:
         rows = source_rows(spark, spec)
-    ordered, obs = load_plan(rows, spec)
-    qualified, path = sink_table(ordered, spec.base_dir, spec.namespace, spec.table, spec.load_id)
-    counts = obs.get if path is not None else {}
+    qualified = create_target_table(spark, spec.base_dir, spec.namespace, spec.table)
+    path = None
+    counts = {}
+    if not is_attached(spark, qualified, spec.load_id):
+        ordered, obs = load_plan(rows, spec)
+        path = stage_and_attach(spark, ordered, spec, qualified, journal, spec_id)
+        counts = obs.get
     converted = None
     if counts:
         converted = int(counts["rows"]) - int(counts["bad_keys"])

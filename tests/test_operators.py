@@ -323,3 +323,44 @@ def test_backfill_rerun_skips_attached_days(spark, demo):
     assert spark.table(table).count() == 16
     versions = {r["load_id"]: r["ts"] for r in spark.table(table).select("load_id", "ts").distinct().collect()}
     assert versions[20211103] == int(dt.datetime(2021, 11, 3, tzinfo=dt.timezone.utc).timestamp()) * 1000
+
+
+def test_recovery_attaches_staged_and_restages_the_rest(spark, demo):
+    import glob
+
+    from cellweave.plans.loads import load_plan
+    from cellweave.plans.recovery import recover_loads
+    from cellweave.sinks.journal import log_event, read_journal
+    from cellweave.sinks.table import create_target_table, new_attempt_dir, sink_sorted_files, staging_dir
+
+    base = tempfile.mkdtemp(prefix="recover-")
+    journal = os.path.join(base, "journal")
+    specs = {
+        1: spec(namespace="recover_ns", table="cells", base_dir=base, load_id=1),
+        2: spec(namespace="recover_ns", table="cells", base_dir=base, load_id=2, mode="incr", incr_field="dt",
+                incr_value="20211101"),
+        3: spec(namespace="recover_ns", table="cells", base_dir=base, load_id=3, mode="incr", incr_field="dt",
+                incr_value="20211102"),
+    }
+    # Load 1 completes; load 2 stops after staging; load 3 stops right after starting.
+    run_load(spark, specs[1], demo, journal=journal)
+    ordered, _ = load_plan(demo, specs[2])
+    staged = sink_sorted_files(ordered, new_attempt_dir(base, "recover_ns", "cells", 2))
+    log_event(spark, journal, specs[2], "started", staging_dir(base, "recover_ns", "cells", 2))
+    log_event(spark, journal, specs[2], "staged", staged)
+    log_event(spark, journal, specs[3], "started", staging_dir(base, "recover_ns", "cells", 3))
+    table = create_target_table(spark, base, "recover_ns", "cells")
+    assert spark.table(table).count() == 12
+    files_before = sorted(glob.glob(os.path.join(staged, "*.parquet")))
+
+    plan = recover_loads(spark, journal, lambda load_id: (specs[load_id], demo))
+    actions = {r["load_id"]: r["action"] for r in plan.collect()}
+    assert actions == {1: "none", 2: "attach", 3: "restage"}
+    assert spark.table(table).count() == 12 + 8 + 4
+    assert sorted(glob.glob(os.path.join(staged, "*.parquet"))) == files_before
+
+    again = {r["load_id"]: r["action"] for r in recover_loads(spark, journal, lambda i: (specs[i], demo)).collect()}
+    assert again == {1: "none", 2: "none", 3: "none"}
+    assert spark.table(table).count() == 24
+    statuses = {(r["load_id"], r["status"]) for r in read_journal(spark, journal).collect()}
+    assert (3, "attached") in statuses and (2, "attached") in statuses
