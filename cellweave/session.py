@@ -18,11 +18,17 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a fresh folder only if unset."""
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (remote clients) must name the folder.
+        if not configured:
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cellweave-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -60,3 +60,21 @@ def test_batch_runs_valid_requests_in_order(spark, sf001):
         where = f"WHERE {field} = {value.strip()}" if mode == "incr" else ""
         n = duckdb_rows(sf001, f"SELECT count(*) FROM share_history {where}")[0][0]
         assert source.lower() == "share_history" and result[s]["rows"] == n
+
+
+def test_batch_run_is_journalled(spark, sf001):
+    import glob
+    import os
+
+    from cellweave.plans.journal import recovery_plan
+    from cellweave.session import shared_dir
+    from cellweave.sinks.journal import read_journal
+
+    result = requests.load_request_batch_run(spark, sf001).collect()
+    attached = {r["load_id"]: r["spec_id"] for r in result if r["status"] == "attached"}
+    journals = sorted(glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "load_request_batch_run-*", "journal")),
+                      key=os.path.getmtime)
+    plan = recovery_plan(read_journal(spark, journals[-1])).collect()
+    assert {r["load_id"] for r in plan if r["attached_before"]} == set(attached)
+    ids = {(r["load_id"], r["spec_id"]) for r in read_journal(spark, journals[-1]).collect()}
+    assert {(k, v) for k, v in attached.items()} <= ids
