@@ -12,7 +12,6 @@ import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellweave.operators.cells import cells_from_bytes
 from cellweave.operators.current import read_latest_cells

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellweave.plans import store_reads as S
 from tests.oracle import assert_same, duckdb_rows
