@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.operators.current import BROADCAST_KEY_LIMIT
 from cellweave.sources.tables import read_cell_table, read_parquet_table
 
 STATUS_PRIORITY = {"started": 1, "failed": 2, "staged": 3, "attached": 4}
@@ -172,6 +173,43 @@ def missing_increment_days(spark: SparkSession, folder: str) -> DataFrame:
     return days.join(covered, F.col("dt").cast("string") == F.col("day_text"), "left_anti").select("dt", "rows")
 
 
+def late_rows_after_attach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attached day load: the day's source rows, and how many landed after it was attached.
+
+    Those rows are missing from the target until the day is loaded again.
+    Day loads are journal loads with mode 'incr' on field 'dt'; the attach time
+    is the load's first 'attached' event.  Days compare as exact text.  The
+    day loads are one row per load; after a size check they are broadcast to
+    the source scan, so counting is one pass with partial aggregation per load
+    and no shuffle of the source rows.
+    """
+    journal = read_parquet_table(spark, folder, "load_journal")
+    loads = (
+        journal.where((F.col("mode") == "incr") & (F.col("incr_field") == "dt"))
+        .groupBy("load_id")
+        .agg(
+            F.min(F.when(F.col("status") == "attached", F.col("event_time"))).alias("attached_at"),
+            F.max("incr_value").alias("day_text"),
+        )
+        .where(F.col("attached_at").isNotNull())
+    )
+    share = read_parquet_table(spark, folder, "share_history").where(F.col("dt").isNotNull())
+    rows = share.select(F.col("dt").cast("string").alias("day_text"), "insert_time")
+    # One row per day load: broadcast it to the source scan when its size is within bounds.
+    side = F.broadcast(loads) if loads.count() <= BROADCAST_KEY_LIMIT else loads
+    hits = rows.join(side, "day_text").groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("day_rows"),
+        F.sum((F.col("insert_time") > F.col("attached_at")).cast("long")).alias("landed_after_attach"),
+    )
+    return loads.join(hits, "load_id", "left").select(
+        "load_id",
+        F.col("day_text").alias("dt_text"),
+        "attached_at",
+        F.coalesce("day_rows", F.lit(0)).cast("long").alias("day_rows"),
+        F.coalesce("landed_after_attach", F.lit(0)).cast("long").alias("landed_after_attach"),
+    )
+
+
 # DuckDB SQL stating what each report returns, used by the tests.
 
 _LATEST_EVENTS = """
@@ -240,3 +278,15 @@ SELECT dt, count(*) AS rows FROM share_history
 WHERE dt IS NOT NULL AND CAST(dt AS VARCHAR) NOT IN (SELECT incr_value FROM covered WHERE incr_value IS NOT NULL)
 GROUP BY dt
 """
+
+LATE_ROWS_AFTER_ATTACH_SQL = """
+WITH loads AS (
+  SELECT load_id, min(event_time) FILTER (WHERE status = 'attached') AS attached_at, max(incr_value) AS day_text
+  FROM load_journal WHERE mode = 'incr' AND incr_field = 'dt' GROUP BY load_id)
+SELECT l.load_id, l.day_text AS dt_text, l.attached_at,
+       count(s.dt) AS day_rows,
+       count(s.dt) FILTER (WHERE s.insert_time > l.attached_at) AS landed_after_attach
+FROM loads l LEFT JOIN share_history s ON CAST(s.dt AS VARCHAR) = l.day_text
+WHERE l.attached_at IS NOT NULL
+GROUP BY l.load_id, l.day_text, l.attached_at
+"""
