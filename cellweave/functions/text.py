@@ -7,8 +7,9 @@ Rules, by source type:
 
 * strings: unchanged, never trimmed;
 * integers and booleans: plain text (``-7``, ``true``);
-* floats and doubles: the shortest round-trip text Spark prints, scientific
-  below 0.001 and from ten million up (``1.0E7``, ``1.0E-4``, ``NaN``);
+* doubles: the shortest text that reads back as the same value, in Java's
+  layout, scientific below 0.001 and from ten million up (``1.0E7``,
+  ``1.0E-4``, ``NaN``); floats as Spark prints them;
 * decimals: plain, with every scale digit (``0.0000``);
 * dates: ``yyyy-MM-dd``;
 * timestamps: the instant in UTC as ``yyyy-MM-dd HH:mm:ss`` plus a fraction
@@ -76,6 +77,59 @@ def utc_timestamp_text(ts: Column) -> Column:
     return F.when(ts.isNull(), F.lit(None).cast("string")).otherwise(text)
 
 
+def _java_style(sci: Column) -> Column:
+    """Turn ``%.Ne`` text (``-d.ddde+XX``) into Java's double layout with trailing zeros trimmed.
+
+    Plain digits for magnitudes from 0.001 up to ten million, else ``d.dddEx``.
+    """
+    parts = F.split(sci, "e")
+    mantissa = parts[0]
+    exp = parts[1].cast("int")
+    sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"[-.]", ""), "0+$", "")
+    lead = F.substring(digits, 1, 1)
+    rest = F.substring(digits, 2, 400)
+    frac = F.substring(digits, exp + 2, 400)
+    plain_big = F.concat(sign, F.substring(F.rpad(digits, exp + 1, "0"), 1, exp + 1), F.lit("."),
+                         F.when(F.length(frac) > 0, frac).otherwise(F.lit("0")))
+    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    scientific = F.concat(sign, lead, F.lit("."), F.when(F.length(rest) > 0, rest).otherwise(F.lit("0")),
+                          F.lit("E"), exp.cast("string"))
+    return F.when((exp >= 0) & (exp < 7), plain_big).when((exp < 0) & (exp >= -3), plain_small).otherwise(scientific)
+
+
+def _shortest_of_long(x: Column) -> Column:
+    """For a double whose Java text is long: the first of 15, 16, 17 digits that reads back."""
+    java = x.cast("string")
+    mantissa = F.regexp_replace(F.regexp_extract(java, r"^-?([0-9.]+)", 1), r"\.", "")
+    significant = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+    fifteen = F.format_string("%.14e", x)
+    sixteen = F.format_string("%.15e", x)
+    seventeen = F.format_string("%.16e", x)
+    chosen = (
+        F.when(fifteen.try_cast("double") == x, fifteen)
+        .when(sixteen.try_cast("double") == x, sixteen)
+        .when(seventeen.try_cast("double") == x, seventeen)
+    )
+    return F.when(significant < 16, java).when(chosen.isNotNull(), _java_style(chosen)).otherwise(java)
+
+
+def double_text(c: Column) -> Column:
+    """Shortest text that reads back as the same double, in Java's layout.
+
+    Spark's cast gives Java's ``Double.toString``, which on older JVMs can
+    print more digits than needed (``1.9999999999999998E23`` for 2e23).  When
+    that text has 16 or more significant digits, 15, 16 and then 17 digits
+    are tried and the first that parses back to the same value is used.  That
+    rare path sits inside a one-element ``transform`` so that it is evaluated
+    only for the values that take it; every other value costs one cast.
+    """
+    java = c.cast("string")
+    return F.when(F.length(java) < 17, java).otherwise(
+        F.element_at(F.transform(F.array(c), _shortest_of_long), 1)
+    )
+
+
 def value_text(c: Column, dtype: T.DataType) -> Column:
     """Text of one value of type ``dtype``; NULL stays NULL."""
     if isinstance(dtype, T.StringType):
@@ -86,6 +140,8 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
         return utc_timestamp_text(c)
     if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(c, _JSON_OPTIONS)
+    if isinstance(dtype, T.DoubleType):
+        return double_text(c)
     return c.cast("string")
 
 

@@ -43,3 +43,19 @@ def test_decimal_text_keeps_every_scale_digit(spark, values):
     got = [r[0] for r in df.select(value_text(F.col("d"), T.DecimalType(18, 4))).collect()]
     # Decimals carry no sign on zero.
     assert got == [f"{decimal.Decimal(v) + 0:.4f}" if v != 0 else "0.0000" for v in values]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.floats(allow_nan=True, allow_infinity=True, width=64), min_size=1, max_size=300))
+def test_double_text_reads_back_and_is_short(spark, values):
+    from tests.brute import java_double
+
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    for r in df.select("x", value_text(F.col("x"), df.schema["x"].dataType).alias("t")).collect():
+        x, t = r["x"], r["t"]
+        if x != x:
+            assert t == "NaN"
+            continue
+        assert float(t.replace("Infinity", "inf")) == x
+        # Never longer than the shortest round-trip text.
+        assert len(t) <= len(java_double(x)) or x == 0
