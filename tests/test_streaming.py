@@ -73,3 +73,38 @@ def test_day_counts_cover_every_landing_day(spark, sf001):
     got = {r["day"]: r["rows"] for r in jobs.stream_day_counts_watermark(spark, sf001).collect()}
     share = spark.read.parquet(os.path.join(sf001, "share_history.parquet")).where(F.col("insert_time").isNotNull())
     assert sum(got.values()) == share.count()
+
+
+def test_stream_current_cells_resumes_on_new_files(spark, odd_dir):
+    from cellweave.operators.cells import STORED_COLUMNS, STORED_SCHEMA
+    from cellweave.operators.current import CELL_KEY, read_latest_cells, version_order
+    from cellweave.sources.tables import read_cell_table
+
+    stored = read_cell_table(spark, odd_dir)
+    loads = sorted(r[0] for r in stored.select("load_id").distinct().collect())
+    arrivals = tempfile.mkdtemp(prefix="cell-arrivals-")
+    work = tempfile.mkdtemp(prefix="cell-stream-")
+
+    def arrive(load_id):
+        out = os.path.join(arrivals, f"load{load_id}")
+        stored.where(F.col("load_id") == load_id).coalesce(1).write.parquet(out)
+        for name in os.listdir(out):
+            if name.endswith(".parquet"):
+                os.rename(os.path.join(out, name), os.path.join(arrivals, f"load{load_id}.parquet"))
+
+    def follow():
+        stream = jobs.file_stream(spark, arrivals, None, STORED_SCHEMA)
+        changes = jobs.stream_latest(spark, stream, CELL_KEY, version_order(),
+                                     os.path.join(work, "changes"), os.path.join(work, "checkpoint"))
+        flat = changes.select(*CELL_KEY, F.col("_best.ts").alias("ts"), F.col("_best.value").alias("value"),
+                              F.col("_best.load_id").alias("load_id"))
+        return read_latest_cells(flat).select(*STORED_COLUMNS)
+
+    # Later loads arrive first: the result must not depend on arrival order.
+    for load_id in reversed(loads[1:]):
+        arrive(load_id)
+    follow()
+    arrive(loads[0])
+    final = follow()
+    want = read_latest_cells(stored).select(*STORED_COLUMNS)
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, want.collect()))
