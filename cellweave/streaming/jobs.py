@@ -129,29 +129,36 @@ def stream_sparse_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
 LATENESS = "2 days"
 
 
-def stream_day_counts_watermark(spark: SparkSession, folder: str, lateness: str = LATENESS) -> DataFrame:
-    """Running share-row counts per UTC landing day, ignoring rows later than the watermark.
+def day_counts(stream: DataFrame, out: str, checkpoint: str, lateness: str = LATENESS,
+               time_column: str = "insert_time") -> DataFrame:
+    """Running row counts per UTC landing day of ``time_column``, with a lateness watermark.
 
     The watermark trails the newest landing time seen by ``lateness``; rows
-    whose day window has already closed are dropped by Spark's state
-    eviction.  Each batch appends the counts it changed; the newest count per
+    older than it are dropped by Spark and closed day windows leave the state.
+    Each batch appends the counts it changed to ``out``; the newest count per
     day is the running total.
     """
-    base = run_dir(spark, "stream_day_counts_watermark")
-    schema = read_parquet_table(spark, folder, "share_history").schema
-    rows = file_stream(spark, folder, "share_history", schema).where(F.col("insert_time").isNotNull())
+    spark = stream.sparkSession
+    rows = stream.where(F.col(time_column).isNotNull())
     counts = (
-        rows.withWatermark("insert_time", lateness)
-        .groupBy(F.window("insert_time", "1 day").alias("w"))
+        rows.withWatermark(time_column, lateness)
+        .groupBy(F.window(time_column, "1 day").alias("w"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    out = f"{base}/counts"
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.select(
             F.col("w.start").alias("day_start"), "rows", F.lit(batch_id).alias("batch_id")
         ).write.mode("append").parquet(out)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(append), f"{base}/checkpoint")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(append), checkpoint)
     latest = spark.read.parquet(out).groupBy("day_start").agg(F.max_by("rows", "batch_id").alias("rows"))
     return latest.select(utc_date(F.col("day_start")).alias("day"), "day_start", "rows")
+
+
+def stream_day_counts_watermark(spark: SparkSession, folder: str, lateness: str = LATENESS) -> DataFrame:
+    """Share rows read as a file stream, counted per UTC landing day behind a lateness watermark."""
+    base = run_dir(spark, "stream_day_counts_watermark")
+    schema = read_parquet_table(spark, folder, "share_history").schema
+    stream = file_stream(spark, folder, "share_history", schema)
+    return day_counts(stream, f"{base}/counts", f"{base}/checkpoint", lateness)

@@ -108,3 +108,34 @@ def test_stream_current_cells_resumes_on_new_files(spark, odd_dir):
     final = follow()
     want = read_latest_cells(stored).select(*STORED_COLUMNS)
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_day_counts_drop_rows_behind_the_watermark(spark):
+    import datetime as dt
+
+    # Landing times made up for the test: a first file of late December, then a file with one
+    # row within two days of the newest time seen and two rows far behind it.
+    arrivals = tempfile.mkdtemp(prefix="day-arrivals-")
+    work = tempfile.mkdtemp(prefix="day-counts-")
+    utc = dt.timezone.utc
+
+    def arrive(name, times):
+        out = os.path.join(arrivals, name)
+        spark.createDataFrame([(t,) for t in times], "insert_time TIMESTAMP").coalesce(1).write.parquet(out)
+        for f in os.listdir(out):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(out, f), os.path.join(arrivals, f"{name}.parquet"))
+
+    first = [dt.datetime(2026, 12, 20, h, tzinfo=utc) for h in (1, 2, 3)] + [dt.datetime(2026, 12, 21, 5, tzinfo=utc)]
+    arrive("a", first)
+    schema = "insert_time TIMESTAMP"
+
+    def run():
+        stream = jobs.file_stream(spark, arrivals, None, schema)
+        return jobs.day_counts(stream, os.path.join(work, "counts"), os.path.join(work, "checkpoint"))
+
+    run()
+    arrive("b", [dt.datetime(2026, 12, 20, 9, tzinfo=utc), dt.datetime(2026, 12, 1, tzinfo=utc),
+                 dt.datetime(2026, 11, 30, tzinfo=utc)])
+    got = {r["day"]: r["rows"] for r in run().collect()}
+    assert got == {dt.date(2026, 12, 20): 4, dt.date(2026, 12, 21): 1}
