@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellweave.operators.cells import cells_to_bytes
 from cellweave.operators.ordering import range_partition_rows
+from cellweave.plans.cell_sql import SHARE_COLUMNS, cells_sql
 from cellweave.plans.loads import key_rows, rows_to_cells
 from cellweave.plans.table_loads import FIXED_TS, sandbox
 from cellweave.operators.keys import filter_valid_rowkey
@@ -98,3 +99,8 @@ def sorted_cell_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.row_index").alias("row_index"),
         "rowkey", "family", "qualifier", "ts", "value",
     )
+
+
+# DuckDB SQL stating what the share export reads back, used by the tests.
+
+SHARE_CELLS_TEXT_EXPORT_SQL = cells_sql("share_history", SHARE_COLUMNS, "CAST(share_id AS VARCHAR)")

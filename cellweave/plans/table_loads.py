@@ -15,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellweave.operators.cells import cells_from_bytes
 from cellweave.operators.current import read_latest_cells
+from cellweave.plans.cell_sql import (
+    DOCUMENTS_COLUMNS,
+    EVENTS_COLUMNS,
+    LINEITEM_COLUMNS,
+    SHARE_COLUMNS,
+    cells_sql,
+    newest_per_cell_sql,
+)
 from cellweave.plans.loads import LoadResult, run_load
 from cellweave.session import run_dir, run_suffix
 from cellweave.sources.tables import read_parquet_table, scan_view
@@ -117,3 +125,24 @@ def documents_text_cells(spark: SparkSession, folder: str) -> DataFrame:
         key_kind="column", ts=FIXED_TS, load_id=1,
     )
     return load_into_new_target(spark, rows, spec, "documents_text_cells").cells
+
+
+# DuckDB SQL stating what each load stores, used by the tests.
+
+SHARE_KEY_SQL = "CAST(user_id AS VARCHAR) || '_' || CAST(share_id AS VARCHAR)"
+SHARE_FULL_LOAD_SQL = cells_sql("share_history", SHARE_COLUMNS, SHARE_KEY_SQL, load_id=1)
+SHARE_INCREMENTAL_LOAD_DAY_SQL = cells_sql("share_history", SHARE_COLUMNS, SHARE_KEY_SQL, where="dt = 20261115",
+                                           load_id=2)
+SHARE_INCREMENTAL_LOAD_SINCE_SQL = cells_sql(
+    "share_history", SHARE_COLUMNS, SHARE_KEY_SQL,
+    where="insert_time > TIMESTAMPTZ '2026-12-01 00:00:00+00'", load_id=3,
+)
+LINEITEM_KEY_SQL = "CAST(l_orderkey AS VARCHAR) || '_' || CAST(l_linenumber AS VARCHAR)"
+LINEITEM_FULL_LOAD_SQL = cells_sql("lineitem", LINEITEM_COLUMNS, LINEITEM_KEY_SQL, load_id=1)
+LINEITEM_CURRENT_STATE_SQL = newest_per_cell_sql(cells_sql("lineitem", LINEITEM_COLUMNS, LINEITEM_KEY_SQL))
+EVENTS_SINCE_LOAD_SQL = cells_sql(
+    "events", EVENTS_COLUMNS, "CAST(event_id AS VARCHAR)", key_cell=False,
+    where="ts > TIMESTAMP '2024-01-25 00:00:00'", load_id=2,
+)
+DOCUMENTS_TEXT_CELLS_SQL = cells_sql("documents", DOCUMENTS_COLUMNS, "CAST(doc_id AS VARCHAR)", key_cell=False,
+                                     load_id=1)
