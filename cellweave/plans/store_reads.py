@@ -588,3 +588,44 @@ SELECT a.load_id, hex(a.f) AS first_key_hex, hex(a.t) AS last_key_hex, a.cells,
        (SELECT count(*) FROM l b WHERE b.load_id <> a.load_id AND b.f <= a.t AND b.t >= a.f) AS overlapping_loads
 FROM l a
 """
+
+QUALIFIER_TYPE_PROFILE_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY rowkey, family, qualifier
+                                 ORDER BY ts DESC, load_id DESC, value DESC) AS rn
+    FROM cell_store) WHERE rn = 1),
+t AS (SELECT family, qualifier, value, try(decode(value)) AS txt FROM cur),
+c AS (
+  SELECT family, qualifier,
+    CASE WHEN octet_length(value) = 0 THEN 'empty'
+         WHEN txt IS NULL THEN 'text'
+         WHEN txt IN ('true', 'false') THEN 'boolean'
+         WHEN regexp_full_match(txt, '-?[0-9]+') THEN 'integer'
+         WHEN regexp_full_match(txt, '-?[0-9]+\\.[0-9]+')
+           OR regexp_full_match(txt, '-?[0-9]+(\\.[0-9]+)?[eE][-+]?[0-9]+') THEN 'decimal'
+         WHEN regexp_full_match(txt, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?')
+           THEN 'timestamp'
+         WHEN (starts_with(txt, '{') OR starts_with(txt, '[')) AND json_valid(txt) THEN 'json'
+         ELSE 'text' END AS cls
+  FROM t),
+n AS (
+  SELECT family, qualifier,
+    count(*) FILTER (WHERE cls = 'empty') AS "empty",
+    count(*) FILTER (WHERE cls = 'boolean') AS "boolean",
+    count(*) FILTER (WHERE cls = 'integer') AS "integer",
+    count(*) FILTER (WHERE cls = 'decimal') AS "decimal",
+    count(*) FILTER (WHERE cls = 'timestamp') AS "timestamp",
+    count(*) FILTER (WHERE cls = 'json') AS "json",
+    count(*) FILTER (WHERE cls = 'text') AS "text"
+  FROM c GROUP BY family, qualifier)
+SELECT *,
+  CASE WHEN greatest("boolean", "integer", "decimal", "timestamp", "json", "text") = 0 THEN 'empty'
+       WHEN "boolean" = greatest("boolean", "integer", "decimal", "timestamp", "json", "text") THEN 'boolean'
+       WHEN "integer" = greatest("boolean", "integer", "decimal", "timestamp", "json", "text") THEN 'integer'
+       WHEN "decimal" = greatest("boolean", "integer", "decimal", "timestamp", "json", "text") THEN 'decimal'
+       WHEN "timestamp" = greatest("boolean", "integer", "decimal", "timestamp", "json", "text") THEN 'timestamp'
+       WHEN "json" = greatest("boolean", "integer", "decimal", "timestamp", "json", "text") THEN 'json'
+       ELSE 'text' END AS guess
+FROM n
+"""

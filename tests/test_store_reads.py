@@ -23,6 +23,7 @@ CASES = [
     (S.cell_store_current_rows, S.CURRENT_ROWS_SQL),
     (S.compaction_savings, S.COMPACTION_SAVINGS_SQL),
     (S.load_key_ranges, S.LOAD_KEY_RANGES_SQL),
+    (S.qualifier_type_profile, S.QUALIFIER_TYPE_PROFILE_SQL),
 ]
 
 
