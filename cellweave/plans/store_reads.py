@@ -166,8 +166,9 @@ def rowkey_split_points(spark: SparkSession, folder: str, ranges: int = 16) -> D
     makes.  Split ``i`` aims at ``i * N / ranges`` cells below it and takes the
     nearest boundary: the key whose span holds the target, or the key after
     it.  Only key boundaries are candidates, so no row key spans two ranges.
-    A key holding more than one range's worth of cells can take several
-    targets; it is returned once and the splits are numbered in key order.
+    A key holding more than one range's worth of cells covers several
+    targets; they take its two boundaries in order, and a target left without
+    a free boundary has no row, so every split keeps its own index.
     """
     per_key = _cells(spark, folder).groupBy("rowkey").agg(F.count(F.lit(1)).alias("n"))
     w = Window.orderBy("rowkey")
@@ -176,27 +177,51 @@ def rowkey_split_points(spark: SparkSession, folder: str, ranges: int = 16) -> D
         few = per_key.select("rowkey").where(F.col("rowkey") > per_key.agg(F.min("rowkey")).scalar())
         return few.select(F.row_number().over(w).cast("int").alias("split_index"), F.col("rowkey").alias("split_key"))
     placed = with_running_total(per_key, ["rowkey"], "n", "before")
-    total = per_key.agg(F.sum("n")).scalar()
+    total = per_key.agg(F.sum("n")).first()[0]
     first_target = F.ceil(F.col("before") * ranges / total)
     last_target = F.ceil((F.col("before") + F.col("n")) * ranges / total) - 1
-    targets = placed.select(
-        "before",
-        "n",
-        F.explode(
-            F.when(
-                last_target >= first_target,
-                F.sequence(first_target.cast("int"), last_target.cast("int")),
-            ).otherwise(F.array().cast("array<int>"))
-        ).alias("split_index"),
-    ).where((F.col("split_index") >= 1) & (F.col("split_index") < ranges))
-    target = F.col("split_index") * F.lit(total) / ranges
-    after = F.col("before") + F.col("n")
-    take_next = (after - target < target - F.col("before")) & (after < F.lit(total))
-    chosen = targets.select(
-        F.when(take_next, after).otherwise(F.col("before")).alias("before")
-    ).distinct()
-    keys = placed.join(chosen, "before", "left_semi")
-    return keys.select(F.row_number().over(w).cast("int").alias("split_index"), F.col("rowkey").alias("split_key"))
+    # Each target lies in the span of exactly one key: its boundaries are that key's start and the next key's.
+    spans = (
+        placed.select(
+            "before",
+            "n",
+            F.explode(
+                F.when(
+                    last_target >= first_target,
+                    F.sequence(first_target.cast("int"), last_target.cast("int")),
+                ).otherwise(F.array().cast("array<int>"))
+            ).alias("split_index"),
+        )
+        .where((F.col("split_index") >= 1) & (F.col("split_index") < ranges))
+        .select("split_index", F.col("before").alias("lo"), (F.col("before") + F.col("n")).alias("hi"))
+        .collect()
+    )
+    chosen = choose_boundaries(spans, total, ranges)
+    picks = spark.createDataFrame(chosen, "split_index INT, before BIGINT")
+    return placed.join(picks, "before").select("split_index", F.col("rowkey").alias("split_key"))
+
+
+def choose_boundaries(spans, total: int, ranges: int) -> list[tuple[int, int]]:
+    """Pick one boundary per split target, nearest first, keeping boundaries strictly increasing.
+
+    ``spans`` has, per target, the boundary at the start of the key holding it
+    (``lo``) and at the start of the next key (``hi``, equal to ``total`` when
+    there is none).  At most ``ranges - 1`` targets, so this runs on the Spark
+    driver.  A target whose nearest boundary is already taken by the previous
+    split takes its other boundary; if neither is free, it has no split.
+    """
+    picked: list[tuple[int, int]] = []
+    last = -1
+    for row in sorted(spans, key=lambda r: r["split_index"]):
+        target = row["split_index"] * total / ranges
+        options = [b for b in (row["lo"], row["hi"]) if 0 < b < total]
+        options.sort(key=lambda b: (abs(b - target), b))
+        for b in options:
+            if b > last:
+                picked.append((row["split_index"], int(b)))
+                last = b
+                break
+    return picked
 
 
 def value_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:

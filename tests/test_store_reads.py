@@ -126,3 +126,29 @@ def test_split_points_with_few_keys(spark, tmp_path):
     spark.createDataFrame(rows, STORED_SCHEMA).write.parquet(str(tmp_path / "cell_store.parquet"))
     got = [(r["split_index"], bytes(r["split_key"])) for r in S.rowkey_split_points(spark, str(tmp_path)).orderBy("split_index").collect()]
     assert got == [(1, b"b"), (2, b"c"), (3, b"d")]
+
+
+def test_split_points_around_a_hot_key(spark, tmp_path):
+    from cellweave.operators.cells import STORED_SCHEMA
+
+    # A stored table made up for the test: 400 small keys and one key holding a third of the cells.
+    rows = [(f"k{i:04d}".encode(), "c", "q", 1, b"v", 1) for i in range(400) for _ in range(2)]
+    rows += [(b"k0200x", "c", "q", 1, b"v", 1)] * 400
+    spark.createDataFrame(rows, STORED_SCHEMA).write.parquet(str(tmp_path / "cell_store.parquet"))
+    keys = sorted(bytes(r[0]) for r in rows)
+    n = len(keys)
+    hot_lo = sum(1 for k in keys if k < b"k0200x")
+    hot_hi = hot_lo + 400
+    got = [(r["split_index"], bytes(r["split_key"])) for r in S.rowkey_split_points(spark, str(tmp_path)).orderBy("split_index").collect()]
+    indices = [i for i, _ in got]
+    assert indices == sorted(set(indices)) and all(1 <= i <= 15 for i in indices)
+    assert [k for _, k in got] == sorted({k for _, k in got})
+    for i, k in got:
+        target = i * n / 16
+        below = sum(1 for x in keys if x < k)
+        if not hot_lo < target < hot_hi:
+            assert abs(below - target) <= 0.02 * n
+        else:
+            assert below in (hot_lo, hot_hi)
+    # Five targets fall inside the hot key; its two boundaries serve two of them.
+    assert len(got) == 12
