@@ -94,6 +94,11 @@ EVENTS_COLUMNS = [
     ("event_id", "bigint"), ("ts", "timestamp_ntz"), ("user_id", "bigint"), ("event_type", "string"),
     ("value", "double"), ("props", "string"),
 ]
+PART_COLUMNS = [
+    ("p_partkey", "bigint"), ("p_name", "string"), ("p_brand", "string"), ("p_type", "string"),
+    ("p_size", "int"), ("p_retailprice", "double"),
+]
+SUPPLIER_COLUMNS = [("s_suppkey", "bigint"), ("s_name", "string"), ("s_nationkey", "int"), ("s_acctbal", "double")]
 DOCUMENTS_COLUMNS = [
     ("doc_id", "bigint"), ("text", "string"), ("lang", "string"), ("source", "string"), ("n_chars", "bigint"),
 ]

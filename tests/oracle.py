@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "share_history", "sparse_rows", "cell_store", "load_journal", "load_requests", "channel_ref",
-    "orders", "lineitem", "events", "customer", "documents", "nation",
+    "orders", "lineitem", "events", "customer", "documents", "nation", "part", "supplier",
 ]
 
 
