@@ -98,3 +98,38 @@ def test_rows_read_back_equal_the_source(spark, sf001):
     source = spark.read.parquet(f"{sf001}/customer.parquet")
     assert back.exceptAll(source).count() == 0
     assert source.dropDuplicates(["c_custkey"]).count() == back.count()
+
+
+NARROW_STEPS = [
+    steps.lineitem_first_lines,
+    steps.lineitem_shipped_after,
+    steps.share_channel_keyed_rows,
+    steps.customer_nation_keyed_rows,
+    steps.sparse_hex_keyed_rows,
+    steps.lineitem_value_text,
+    steps.events_unpivoted_cells,
+    steps.share_cells_null_as_empty,
+    steps.sparse_attribute_map_cells,
+    steps.orders_stamped_cells,
+    steps.customer_stored_cells,
+    steps.part_cells_by_qualifier,
+]
+
+
+@pytest.mark.parametrize("job", NARROW_STEPS, ids=[j.__name__ for j in NARROW_STEPS])
+def test_row_steps_do_not_shuffle_or_call_python(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_increment_filters_reach_the_scan(spark, sf001):
+    equals = steps.lineitem_first_lines(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    since = steps.lineitem_shipped_after(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(l_linenumber,1)" in equals
+    assert "GreaterThan(l_shipdate," in since
+
+
+def test_keyed_rows_read_only_the_columns_they_keep(spark, sf001):
+    plan = steps.share_channel_keyed_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<share_id:bigint,user_id:bigint,channel:string,dt:int>" in plan
