@@ -270,3 +270,40 @@ def test_props_join_and_documents(spark, request, which):
 
     docs = _cells(folder, "documents", lambda d: str(d["doc_id"]), key_cell=False)
     assert _got(table_loads.documents_text_cells(spark, folder), binary=True) == docs
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_every_increment_gives_the_full_load(spark, request, which):
+    """One load per order status, each its own load id, stores the same cells as one full load
+    of the rows that have a status; loading an increment again adds nothing."""
+    import tempfile
+
+    from cellweave.plans.loads import run_load
+    from cellweave.sources.tables import read_parquet_table
+    from cellweave.spec import LoadSpec
+
+    folder = request.getfixturevalue(which)
+    orders = read_parquet_table(spark, folder, "orders")
+    base = tempfile.mkdtemp(prefix="increments-")
+    incr_ns, full_ns = f"incr_{which}", f"full_{which}"
+    common = dict(source="orders", row_key="o_custkey,'_',o_orderkey", ts=1_700_000_000_000, base_dir=base)
+    statuses = sorted(r[0] for r in orders.select("o_orderstatus").distinct().collect() if r[0] is not None)
+    assert len(statuses) > 1
+    incr = None
+    for i, status in enumerate(statuses, start=1):
+        s = LoadSpec(namespace=incr_ns, table="orders_cells", load_id=i, mode="incr",
+                     incr_field="o_orderstatus", incr_value=status, **common)
+        incr = run_load(spark, s, orders)
+        assert not incr.skipped
+    again = run_load(spark, LoadSpec(namespace=incr_ns, table="orders_cells", load_id=1, mode="incr",
+                                     incr_field="o_orderstatus", incr_value=statuses[0], **common), orders)
+    assert again.skipped
+    full = run_load(spark, LoadSpec(namespace=full_ns, table="orders_cells", load_id=1, **common),
+                    orders.where(F.col("o_orderstatus").isNotNull()))
+    assert not full.skipped
+    cell = ["rowkey", "family", "qualifier", "ts", "value"]
+    by_increment = spark.table(incr.table).select(*cell)
+    at_once = spark.table(full.table).select(*cell)
+    assert by_increment.count() == at_once.count() > 0
+    assert by_increment.exceptAll(at_once).count() == 0
+    assert at_once.exceptAll(by_increment).count() == 0
