@@ -2,22 +2,20 @@
 
 Jobs that write tables, staging files or streaming checkpoints put them under
 the session's checkpoint directory (``spark.checkpoint.dir``), which a cluster
-points at shared storage.  Only when none is configured, as in a local test
-session, a fresh private folder is made and registered as the checkpoint
-directory.  Every run works in its own new subfolder, so runs never clash and
+points at shared storage.  When none is configured, they use a folder of the
+catalog's warehouse, which all executors must reach anyway.  Every run works in its own new subfolder, so runs never clash and
 nothing has to be deleted first.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh folder only if unset."""
+    """The session's checkpoint directory, or a folder of the warehouse if none is set."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
         sc = spark.sparkContext
@@ -29,7 +27,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cellweave-"))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(configured or f"{warehouse}/_cellweave")
     return sc.getCheckpointDir().rstrip("/")
 
 

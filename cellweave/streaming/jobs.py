@@ -34,14 +34,13 @@ def file_stream(
 ) -> DataFrame:
     """Parquet files arriving in ``folder`` as a stream with a fixed schema.
 
-    With ``name`` only the file ``<name>.parquet`` is read; without it, every
-    Parquet file that lands in the folder.  Each micro-batch takes at most
+    With ``name`` only the table ``<name>.parquet`` is read, be it one file or a
+    directory of part files; without it, every Parquet file that lands in the folder.  Each micro-batch takes at most
     ``files_per_batch`` new files.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
-    return reader.parquet(folder)
+    # A stream reads a directory; as a pattern, the path may also be a single file.
+    return reader.parquet(folder if name is None else f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def run_available(query_writer, checkpoint: str) -> None:
