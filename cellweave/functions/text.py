@@ -51,6 +51,16 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(utc_day_number(ts))
 
 
+def utc_instant(text: Column) -> Column:
+    """The instant that a text names, read as UTC unless it names a zone itself; NULL if it names none."""
+    text = F.trim(text)
+    return F.coalesce(
+        F.concat(text, F.lit("Z")).try_cast("timestamp"),
+        F.concat(text, F.lit("T00:00:00Z")).try_cast("timestamp"),
+        text.try_cast("timestamp"),
+    )
+
+
 def _two(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 

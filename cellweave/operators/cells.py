@@ -81,15 +81,23 @@ def last_entry_per_name(entries):
     """Keep, for each name in a list of ``(name, value)`` structs, only its last entry.
 
     Entries with a NULL name are dropped.  List order is kept for the survivors.
-    Works on the array column with higher-order functions, inside the JVM.
+    Sorting puts entries of one name side by side, so each is compared with its
+    neighbour only.
     """
-    indexed = F.filter(
-        F.transform(entries, lambda e, i: F.struct(e["name"].alias("name"), e["value"].alias("value"), i.alias("pos"))),
+    placed = F.filter(
+        F.transform(entries, lambda e, i: F.struct(e["name"].alias("name"), i.alias("pos"), e["value"].alias("value"))),
         lambda e: e["name"].isNotNull(),
     )
-    return F.filter(
-        indexed,
-        lambda e: ~F.exists(indexed, lambda o: (o["name"] == e["name"]) & (o["pos"] > e["pos"])),
+    ordered = F.array_sort(placed)
+    following = F.slice(ordered, 2, F.greatest(F.size(ordered), F.lit(1)))
+    last = F.zip_with(ordered, following, lambda e, after: F.when(~e["name"].eqNullSafe(after["name"]), e))
+    by_place = F.transform(
+        F.filter(last, lambda e: e.isNotNull()),
+        lambda e: F.struct(e["pos"].alias("pos"), e["name"].alias("name"), e["value"].alias("value")),
+    )
+    return F.transform(
+        F.array_sort(by_place),
+        lambda e: F.struct(e["name"].alias("name"), e["value"].alias("value"), e["pos"].alias("pos")),
     )
 
 

@@ -46,23 +46,13 @@ def read_latest_cells(stored: DataFrame, key: list[str] | None = None) -> DataFr
     )
 
 
-BROADCAST_KEY_LIMIT = 1_000_000
-
-
-def read_latest_cells_for_keys(
-    stored: DataFrame, keys: DataFrame, on: list[str], limit: int = BROADCAST_KEY_LIMIT
-) -> DataFrame:
+def read_latest_cells_for_keys(stored: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     """Newest version of every cell whose ``on`` columns appear in the distinct ``keys``.
 
-    The key set is counted first.  Up to ``limit`` keys it is broadcast and
-    filters the stored cells before versions are resolved, so only the
-    matching cells are shuffled.  Beyond that, versions are resolved over all
-    cells first (partial aggregation, safe for hot keys) and the keys are
-    applied afterwards with a shuffled semi join.
+    The keys filter the stored cells before versions are resolved, so only
+    matching cells are aggregated.  Spark picks the join from its own size estimates.
     """
-    if keys.count() <= limit:
-        return read_latest_cells(stored.join(F.broadcast(keys), on, "left_semi"))
-    return read_latest_cells(stored).join(keys, on, "left_semi")
+    return read_latest_cells(stored.join(keys, on, "left_semi"))
 
 
 def read_cells_as_of(stored: DataFrame, as_of_ts: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellweave.functions.text import quote_name
+from cellweave.functions.text import quote_name, utc_instant
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -40,6 +40,11 @@ def _typed_literal(rows: DataFrame, value: str, ftype: T.DataType) -> Column:
     """The increment value as a literal of ``ftype``, checked on the Spark driver."""
     if isinstance(ftype, T.StringType):
         return F.lit(value)
+    if isinstance(ftype, T.TimestampType):
+        micros = rows.sparkSession.range(1).select(F.unix_micros(utc_instant(F.lit(value)))).first()[0]
+        if micros is None:
+            raise ValueError(f"increment value {value!r} is not a timestamp")
+        return F.timestamp_micros(F.lit(micros))
     probe = rows.sparkSession.range(1).select(F.lit(value).try_cast(ftype).alias("v")).first()
     if probe is None or probe["v"] is None:
         raise ValueError(f"increment value {value!r} cannot be converted to {ftype.simpleString()}")
@@ -51,18 +56,18 @@ def filter_incr_since(
 ) -> DataFrame:
     """Keep rows whose ``field`` is strictly after ``cutoff``; NULL and exactly-at are excluded.
 
-    ``cutoff`` defaults to the start of today.  A naive ``datetime`` or a text
-    cutoff is read as UTC.  A text column is converted to a timestamp first, so
+    ``cutoff`` defaults to the start of today in UTC.  Text, dates and naive
+    ``datetime`` values, in the column or as the cutoff, are read as UTC whatever the
+    session's zone.  A text column is converted to a timestamp first, so
     rows later on the cutoff day are not lost to a date comparison.
     """
     ftype = rows.schema[field].dataType if field in rows.columns else _field_type(rows, field)
     column = F.col(quote_name(field)) if field in rows.columns else F.expr(field)
     if cutoff is None:
-        bound = F.current_date()
-    else:
-        bound = _instant_literal(cutoff, ftype)
+        cutoff = dt.datetime.now(dt.timezone.utc).date()
+    bound = _instant_literal(cutoff, ftype)
     if isinstance(ftype, T.StringType):
-        column = column.try_cast("timestamp")
+        column = utc_instant(column)
     return rows.where(column > bound)
 
 
@@ -70,6 +75,11 @@ def _instant_literal(cutoff, ftype: T.DataType) -> Column:
     if isinstance(cutoff, str):
         cutoff = dt.datetime.fromisoformat(cutoff)
     if isinstance(cutoff, dt.datetime):
+        if cutoff.tzinfo is not None:
+            cutoff = cutoff.astimezone(dt.timezone.utc)
+        if isinstance(ftype, T.DateType):
+            # A date is its first instant: after the cutoff means on a later day.
+            return F.lit(cutoff.date())
         if isinstance(ftype, T.TimestampNTZType):
             return F.lit(cutoff.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
         if cutoff.tzinfo is None:

@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellweave.functions.hexkey import hex_key_bytes
-from cellweave.functions.text import col_of, column_text
+from cellweave.functions.text import col_of, column_text, value_text
 
 ROWKEY = "rowkey"
 
@@ -51,12 +52,24 @@ def rowkey_expr(df: DataFrame, sql_list: str) -> DataFrame:
     """Key = ``concat(<sql_list>)``: a comma list of columns, literals or SQL expressions.
 
     The list is handed to Spark's parser whole, so commas inside function calls
-    are fine.  The expressions are trusted SQL.
+    are fine.  The expressions are trusted SQL.  A timestamp has the same UTC text in the
+    key as in its cell, whatever the session's zone.
     """
     if sql_list is None or not sql_list.strip():
         raise ValueError("row key expression list is empty")
     _check_no_rowkey_column(df, sql_list.strip() if sql_list.strip() == ROWKEY else None)
-    return with_rowkey(df, F.expr(f"concat({sql_list})").cast("string"))
+    parts = df.select(F.expr(f"struct({sql_list})")).schema.fields[0].dataType.fields
+    if not any(isinstance(part.dataType, T.TimestampType) for part in parts):
+        return with_rowkey(df, F.expr(f"concat({sql_list})").cast("string"))
+    by_place = T.StructType([T.StructField(f"part{n}", part.dataType) for n, part in enumerate(parts)])
+    key = F.expr(f"struct({sql_list})").cast(by_place)
+    texts = [
+        value_text(key[f"part{n}"], part.dataType)
+        if isinstance(part.dataType, T.TimestampType)
+        else key[f"part{n}"].cast("string")
+        for n, part in enumerate(parts)
+    ]
+    return with_rowkey(df, F.concat(*texts))
 
 
 def rowkey_column(df: DataFrame, column: str) -> DataFrame:

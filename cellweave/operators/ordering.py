@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cellweave.functions.text import col_of
 from cellweave.operators.keys import ROWKEY
 
 
@@ -22,11 +24,16 @@ def range_partition_rows(keyed: DataFrame, num_files: int | None = None) -> Data
     """Split keyed rows into key ranges, one per output file, before they become cells.
 
     Partitioning the rows instead of the cells moves each row once rather
-    than once per column.  A row key never spans two ranges.
+    than once per column.  A usable row key never spans two ranges.  Rows whose key is
+    NULL or empty never reach a file, so they are spread by a hash of their content
+    instead of filling one range.
     """
+    usable = F.length(ROWKEY) > 0
+    content = [col_of(f.name) for f in keyed.schema if not isinstance(f.dataType, T.MapType | T.VariantType)]
+    spread = F.when(F.coalesce(usable, F.lit(False)), F.lit(0).cast("bigint")).otherwise(F.xxhash64(*content))
     if num_files is None:
-        return keyed.repartitionByRange(F.col(ROWKEY))
-    return keyed.repartitionByRange(num_files, F.col(ROWKEY))
+        return keyed.repartitionByRange(F.col(ROWKEY), spread)
+    return keyed.repartitionByRange(num_files, F.col(ROWKEY), spread)
 
 
 def sort_cells(cells: DataFrame, num_files: int | None = None, ranged: bool = False) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.operators.current import BROADCAST_KEY_LIMIT
 from cellweave.sources.tables import read_cell_table, read_parquet_table
 
 STATUS_PRIORITY = {"started": 1, "failed": 2, "staged": 3, "attached": 4}
@@ -195,9 +194,7 @@ def late_rows_after_attach(spark: SparkSession, folder: str) -> DataFrame:
     )
     share = read_parquet_table(spark, folder, "share_history").where(F.col("dt").isNotNull())
     rows = share.select(F.col("dt").cast("string").alias("day_text"), "insert_time")
-    # One row per day load: broadcast it to the source scan when its size is within bounds.
-    side = F.broadcast(loads) if loads.count() <= BROADCAST_KEY_LIMIT else loads
-    hits = rows.join(side, "day_text").groupBy("load_id").agg(
+    hits = rows.join(loads, "day_text").groupBy("load_id").agg(
         F.count(F.lit(1)).alias("day_rows"),
         F.sum((F.col("insert_time") > F.col("attached_at")).cast("long")).alias("landed_after_attach"),
     )

@@ -80,7 +80,7 @@ def select_increment(rows: DataFrame, spec: LoadSpec) -> DataFrame:
     if mode == "incr":
         return filter_incr_equals(rows, spec.incr_field, spec.incr_value)
     if mode == "since":
-        return filter_incr_since(rows, spec.incr_field, spec.incr_value)
+        return filter_incr_since(rows, spec.incr_field or "insert_time", spec.incr_value or None)
     return rows
 
 
@@ -168,7 +168,7 @@ def stage_and_attach(
         log("staged", path)
         attach_files(spark, qualified, spec.load_id, path)
     except Exception as exc:
-        log("failed", home, str(exc).splitlines()[0][:1000] if str(exc) else type(exc).__name__)
+        log("failed", home, str(exc) or type(exc).__name__)
         raise
     log("attached", path)
     return path

@@ -100,7 +100,7 @@ def lineitem_shipped_after(spark: SparkSession, folder: str, cutoff: str = LINEI
 
 def share_channel_keyed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Share actions keyed by their channel text; NULL and empty channels are dropped, padding kept."""
-    rows = read_parquet_table(spark, folder, "share_history").select("share_id", "user_id", "channel", "dt")
+    rows = read_parquet_table(spark, folder, "share_history")
     return filter_valid_rowkey(rowkey_column(rows, "channel"))
 
 
@@ -124,7 +124,7 @@ def part_keyed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def sparse_hex_keyed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse profile rows keyed by the bytes their hex key spells; NULL where it is not whole hex pairs."""
-    rows = read_parquet_table(spark, folder, "sparse_rows").select("hex_key", "updated_at")
+    rows = read_parquet_table(spark, folder, "sparse_rows")
     return rowkey_hex(rows, "hex_key")
 
 
@@ -291,7 +291,7 @@ SUPPLIER_PATH_SCAN_SQL = "SELECT * FROM supplier"
 LINEITEM_FIRST_LINES_SQL = "SELECT * FROM lineitem WHERE l_linenumber = 1"
 LINEITEM_SHIPPED_AFTER_SQL = f"SELECT * FROM lineitem WHERE l_shipdate > TIMESTAMP '{LINEITEM_CUTOFF}'"
 SHARE_CHANNEL_KEYED_ROWS_SQL = (
-    "SELECT channel AS rowkey, share_id, user_id, channel, dt FROM share_history WHERE length(channel) > 0"
+    "SELECT channel AS rowkey, * FROM share_history WHERE length(channel) > 0"
 )
 CUSTOMER_NATION_KEYED_ROWS_SQL = (
     "SELECT CAST(c_nationkey AS VARCHAR) || CAST(c_custkey AS VARCHAR) AS rowkey, * FROM customer"
@@ -302,7 +302,7 @@ LINEITEM_LINE_KEYED_ROWS_SQL = (
 PART_KEYED_ROWS_SQL = "SELECT CAST(p_partkey AS VARCHAR) AS rowkey, * FROM part"
 SPARSE_HEX_KEYED_ROWS_SQL = """
 SELECT CASE WHEN length(hex_key) > 0 AND length(hex_key) % 2 = 0 AND regexp_full_match(hex_key, '[0-9a-fA-F]*')
-            THEN unhex(hex_key) END AS rowkey, hex_key, updated_at
+            THEN unhex(hex_key) END AS rowkey, *
 FROM sparse_rows
 """
 LINEITEM_VALUE_TEXT_SQL = (

@@ -7,9 +7,13 @@ then greatest value in unsigned byte order (see :mod:`cellweave.operators.curren
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellweave.functions.json import is_json_container
 from cellweave.operators.current import (
     CELL_KEY,
     read_cell_versions,
@@ -166,9 +170,8 @@ def rowkey_split_points(spark: SparkSession, folder: str, ranges: int = 16) -> D
     makes.  Split ``i`` aims at ``i * N / ranges`` cells below it and takes the
     nearest boundary: the key whose span holds the target, or the key after
     it.  Only key boundaries are candidates, so no row key spans two ranges.
-    A key holding more than one range's worth of cells covers several
-    targets; they take its two boundaries in order, and a target left without
-    a free boundary has no row, so every split keeps its own index.
+    Where one key holds several targets, they take the nearest free boundaries
+    around it, so there are always ``ranges - 1`` splits if there are enough keys.
     """
     per_key = _cells(spark, folder).groupBy("rowkey").agg(F.count(F.lit(1)).alias("n"))
     w = Window.orderBy("rowkey")
@@ -196,32 +199,33 @@ def rowkey_split_points(spark: SparkSession, folder: str, ranges: int = 16) -> D
         .select("split_index", F.col("before").alias("lo"), (F.col("before") + F.col("n")).alias("hi"))
         .collect()
     )
-    chosen = choose_boundaries(spans, total, ranges)
-    picks = spark.createDataFrame(chosen, "split_index INT, before BIGINT")
+    boundaries = {edge for span in spans for edge in (span["lo"], span["hi"])}
+    held = Counter(span["lo"] for span in spans)
+    for low in (low for low, targets in held.items() if targets > 1):
+        # A hot key: its targets need boundaries further off, one each at most.
+        nearest = placed.where(F.col("before") < low).orderBy(F.desc("before")).limit(ranges)
+        further = placed.where(F.col("before") > low).orderBy("before").limit(ranges)
+        boundaries |= {row["before"] for row in nearest.union(further).select("before").collect()}
+    targets = [number * total / ranges for number in range(1, ranges)]
+    chosen = choose_boundaries(targets, sorted(edge for edge in boundaries if 0 < edge < total))
+    picks = spark.createDataFrame(list(enumerate(chosen, 1)), "split_index INT, before BIGINT")
     return placed.join(picks, "before").select("split_index", F.col("rowkey").alias("split_key"))
 
 
-def choose_boundaries(spans, total: int, ranges: int) -> list[tuple[int, int]]:
-    """Pick one boundary per split target, nearest first, keeping boundaries strictly increasing.
+def choose_boundaries(targets: list[float], boundaries: list[int]) -> list[int]:
+    """One boundary per target, strictly increasing, with the least total distance.
 
-    ``spans`` has, per target, the boundary at the start of the key holding it
-    (``lo``) and at the start of the next key (``hi``, equal to ``total`` when
-    there is none).  At most ``ranges - 1`` targets, so this runs on the Spark
-    driver.  A target whose nearest boundary is already taken by the previous
-    split takes its other boundary; if neither is free, it has no split.
+    ``best[i]`` is the cheapest choice for the targets so far that uses none of the
+    boundaries after the ``i``-th; there are a few hundred boundaries at most.
     """
-    picked: list[tuple[int, int]] = []
-    last = -1
-    for row in sorted(spans, key=lambda r: r["split_index"]):
-        target = row["split_index"] * total / ranges
-        options = [b for b in (row["lo"], row["hi"]) if 0 < b < total]
-        options.sort(key=lambda b: (abs(b - target), b))
-        for b in options:
-            if b > last:
-                picked.append((row["split_index"], int(b)))
-                last = b
-                break
-    return picked
+    best: list[tuple[float, tuple[int, ...]]] = [(0.0, ())] * (len(boundaries) + 1)
+    for target in targets:
+        row: list[tuple[float, tuple[int, ...]]] = [(math.inf, ())]
+        for place, boundary in enumerate(boundaries):
+            cost, chosen = best[place]
+            row.append(min(row[-1], (cost + abs(boundary - target), (*chosen, boundary))))
+        best = row
+    return list(best[-1][1])
 
 
 def value_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,10 +291,6 @@ TIMESTAMP_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 def value_class(value_bytes) -> "F.Column":
     """The first type class a stored value fits (see ``TYPE_CLASSES``)."""
     text = value_bytes.cast("string")
-    is_json = (
-        (text.startswith("{") & F.json_object_keys(text).isNotNull())
-        | (text.startswith("[") & F.json_array_length(text).isNotNull())
-    )
     return (
         F.when(F.length(value_bytes) == 0, "empty")
         .when(~F.is_valid_utf8(text), "text")
@@ -298,7 +298,7 @@ def value_class(value_bytes) -> "F.Column":
         .when(text.rlike(INTEGER_TEXT), "integer")
         .when(text.rlike(DECIMAL_TEXT), "decimal")
         .when(text.rlike(TIMESTAMP_TEXT), "timestamp")
-        .when(is_json, "json")
+        .when(is_json_container(text), "json")
         .otherwise("text")
     )
 

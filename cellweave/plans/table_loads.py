@@ -44,6 +44,19 @@ def load_into_new_target(
     return run_load(spark, dataclasses.replace(spec, namespace=namespace, base_dir=base), rows)
 
 
+def load_after_earlier(
+    spark: SparkSession, rows: DataFrame, earlier: LoadSpec, spec: LoadSpec, purpose: str
+) -> LoadResult:
+    """Load ``spec`` into a target that already holds the ``earlier`` load."""
+    namespace, base = sandbox(spark, spec.namespace, purpose)
+    run_load(spark, dataclasses.replace(earlier, namespace=namespace, base_dir=base), rows)
+    return run_load(spark, dataclasses.replace(spec, namespace=namespace, base_dir=base), rows)
+
+
+#: The day already loaded when a share increment arrives.
+EARLIER_DAY = "20261114"
+
+
 def _share(spark: SparkSession, folder: str) -> DataFrame:
     return scan_view(read_parquet_table(spark, folder, "share_history"), "share_history")
 
@@ -58,12 +71,13 @@ def share_full_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def share_incremental_load_day(spark: SparkSession, folder: str, day: str = "20261115") -> DataFrame:
-    """One day's increment (``dt = day``, the text converted to dt's type) as load 2."""
+    """One day's increment (``dt = day``, the text converted to dt's type) as load 2, next to an earlier day."""
     spec = LoadSpec(
         source="share_history", namespace="mart", table="share_cells", row_key=SHARE_KEY,
         mode="incr", incr_field="dt", incr_value=day, ts=FIXED_TS, load_id=2,
     )
-    return load_into_new_target(spark, _share(spark, folder), spec, "share_incremental_load_day").cells
+    earlier = dataclasses.replace(spec, incr_value=EARLIER_DAY, load_id=1)
+    return load_after_earlier(spark, _share(spark, folder), earlier, spec, "share_incremental_load_day").cells
 
 
 SINCE_CUTOFF = "2026-12-01 00:00:00"
@@ -75,7 +89,8 @@ def share_incremental_load_since(spark: SparkSession, folder: str, cutoff: str =
         source="share_history", namespace="mart", table="share_cells", row_key=SHARE_KEY,
         mode="since", incr_field="insert_time", incr_value=cutoff, ts=FIXED_TS, load_id=3,
     )
-    return load_into_new_target(spark, _share(spark, folder), spec, "share_incremental_load_since").cells
+    earlier = dataclasses.replace(spec, mode="incr", incr_field="dt", incr_value=EARLIER_DAY, load_id=2)
+    return load_after_earlier(spark, _share(spark, folder), earlier, spec, "share_incremental_load_since").cells
 
 
 def lineitem_full_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,13 +123,14 @@ EVENTS_CUTOFF = dt.datetime(2024, 1, 25)
 
 
 def events_since_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Events strictly after the cutoff, keyed by ``event_id`` itself, as load 2."""
+    """Events strictly after the cutoff, keyed by ``event_id`` itself, as load 2, next to one earlier instant's."""
     rows = read_parquet_table(spark, folder, "events")
     spec = LoadSpec(
         source="events", namespace="app", table="event_cells", row_key="event_id", key_kind="column",
         mode="since", incr_field="ts", incr_value=EVENTS_CUTOFF.isoformat(sep=" "), ts=FIXED_TS, load_id=2,
     )
-    return load_into_new_target(spark, rows, spec, "events_since_load").cells
+    earlier = dataclasses.replace(spec, mode="incr", load_id=1)
+    return load_after_earlier(spark, rows, earlier, spec, "events_since_load").cells
 
 
 def documents_text_cells(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,8 +81,8 @@ class LoadSpec:
             raise ValueError("missing row key")
         if self.effective_mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {self.mode!r}")
-        if self.effective_mode in ("incr", "since") and (not self.incr_field or not self.incr_value):
-            raise ValueError(f"mode {self.effective_mode!r} needs an increment field and value")
+        if self.effective_mode == "incr" and (not self.incr_field or not self.incr_value):
+            raise ValueError("mode 'incr' needs an increment field and value")
         for what, name in (("namespace", self.namespace), ("table", self.table)):
             if not NAME_RULE.fullmatch(name):
                 raise ValueError(f"{what} {name!r} may hold only letters, digits and '_'")

@@ -25,7 +25,7 @@ TS = 1_700_000_000_000
 
 
 def spec(**kw) -> LoadSpec:
-    base = dict(source="sharehis", namespace="ns", table="tgt", row_key="id,dt", ts=TS)
+    base = dict(source="share_demo", namespace="ns", table="tgt", row_key="id,dt", ts=TS)
     base.update(kw)
     return LoadSpec(**base)
 
@@ -34,9 +34,9 @@ def spec(**kw) -> LoadSpec:
 def demo(spark):
     # A three-row demo table made up for the test.
     df = spark.createDataFrame(
-        [(1, "hu", 20211101), (2, "jia", 20211102), (3, "xiang", 20211101)], "id INT, name STRING, dt INT"
+        [(1, "kalo", 20211101), (2, "mivel", 20211102), (3, "sutan", 20211101)], "id INT, name STRING, dt INT"
     )
-    return scan_view(df, "sharehis")
+    return scan_view(df, "share_demo")
 
 
 def rows_of(df):
@@ -241,13 +241,12 @@ def test_decimal_and_float_text(spark):
     assert cells["a"] == "-12.5000" and cells["s"] == "1.0E-4" and cells["n"] == "NaN"
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_latest_cells_for_keys_both_ways(spark, limit):
+def test_latest_cells_for_keys(spark):
     from cellweave.operators.current import read_latest_cells_for_keys
 
     stored = _stored(spark, REPEATED_LOADS)
     keys = spark.createDataFrame([(b"1",), (b"4",)], "rowkey BINARY")
-    got = read_latest_cells_for_keys(stored, keys, ["rowkey"], limit=limit)
+    got = read_latest_cells_for_keys(stored, keys, ["rowkey"])
     rows = sorted((bytes(r["rowkey"]), r["qualifier"], bytes(r["value"])) for r in got.collect())
     assert rows == [(b"1", "city", b"x"), (b"1", "name", b"a2"), (b"4", "name", b"d2")]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from cellweave.plans import requests
@@ -54,12 +56,14 @@ def test_batch_runs_valid_requests_in_order(spark, sf001):
         assert r["status"] in (("rejected",) if not valid[s] else ("attached", "failed"))
     spec = {r[0]: r for r in duckdb_rows(sf001, "SELECT spec_id, source, mode, incr_field, incr_value FROM load_requests")}
     for s in ran:
+        _, source, mode, field, value = spec[s]
+        if re.fullmatch(r"([a-z]+\.)?share_history", source.lower()):
+            assert result[s]["status"] == "attached", result[s]["message"]
         if result[s]["status"] != "attached":
             continue
-        _, source, mode, field, value = spec[s]
         where = f"WHERE {field} = {value.strip()}" if mode == "incr" else ""
         n = duckdb_rows(sf001, f"SELECT count(*) FROM share_history {where}")[0][0]
-        assert source.lower() == "share_history" and result[s]["rows"] == n
+        assert source.lower().endswith("share_history") and result[s]["rows"] == n
 
 
 def test_batch_run_is_journalled(spark, sf001):

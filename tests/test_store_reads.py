@@ -140,15 +140,13 @@ def test_split_points_around_a_hot_key(spark, tmp_path):
     hot_lo = sum(1 for k in keys if k < b"k0200x")
     hot_hi = hot_lo + 400
     got = [(r["split_index"], bytes(r["split_key"])) for r in S.rowkey_split_points(spark, str(tmp_path)).orderBy("split_index").collect()]
-    indices = [i for i, _ in got]
-    assert indices == sorted(set(indices)) and all(1 <= i <= 15 for i in indices)
+    assert [i for i, _ in got] == list(range(1, 16))
     assert [k for _, k in got] == sorted({k for _, k in got})
+    # Five targets fall inside the hot key; they take the nearest boundaries on its two sides.
+    inside = [i for i, _ in got if hot_lo < i * n / 16 < hot_hi]
     for i, k in got:
-        target = i * n / 16
         below = sum(1 for x in keys if x < k)
-        if not hot_lo < target < hot_hi:
-            assert abs(below - target) <= 0.02 * n
+        if i in inside:
+            assert min(abs(below - hot_lo), abs(below - hot_hi)) <= 2 * len(inside)
         else:
-            assert below in (hot_lo, hot_hi)
-    # Five targets fall inside the hot key; its two boundaries serve two of them.
-    assert len(got) == 12
+            assert abs(below - i * n / 16) <= 0.02 * n
