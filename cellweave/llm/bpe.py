@@ -15,7 +15,6 @@ import json
 import os
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -29,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.llm.text import slices, text_bytes
+from cellweave.session import run_dir
 from cellweave.sources.tables import read_parquet_table
 
 #: How byte-level tokenizers split text into words before merging.
@@ -38,9 +38,11 @@ WORDS = regex.compile(
 )
 
 LEXICON_WORDS = 1 << 17
+LONGEST_PIECE = 64
 #: Words merged and remembered by one worker before it starts afresh.
 REMEMBERED_WORDS = 1 << 18
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
+DECODED_AT_ONCE = 256
 
 
 def _byte_letters() -> list[str]:
@@ -50,6 +52,10 @@ def _byte_letters() -> list[str]:
     return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
+#: Stands for a pair that does not merge; every real rank is lower.
+NO_MERGE = (1 << 62, -1)
+
+
 class Vocabulary:
     """Merges and tokens of a byte-level BPE file."""
 
@@ -84,24 +90,20 @@ class Vocabulary:
         return [w for n, part in enumerate(parts) for w in ([part] if n % 2 else WORDS.findall(part))]
 
     def merge(self, word: str) -> list[int]:
-        """A word's ids: the pair with the lowest rank is merged until none is left."""
+        """A word's ids: the pair with the lowest rank, the first of equals, is merged until none is left."""
         if word in self.special:
             return [self.special[word]]
         ids = [self.byte_ids[byte] for byte in word.encode()]
-        while len(ids) > 1:
-            found = [self.merges[pair] for pair in zip(ids, ids[1:]) if pair in self.merges]
-            if not found:
-                break
-            _, merged = best = min(found)
-            joined, at = [], 0
-            while at < len(ids):
-                if at + 1 < len(ids) and self.merges.get((ids[at], ids[at + 1])) == best:
-                    joined.append(merged)
-                    at += 2
-                else:
-                    joined.append(ids[at])
-                    at += 1
-            ids = joined
+        merge = self.merges.get
+        pairs = [merge(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while pairs and (best := min(pairs)) is not NO_MERGE:
+            at = pairs.index(best)
+            ids[at : at + 2] = [best[1]]
+            del pairs[at]
+            if at:
+                pairs[at - 1] = merge((ids[at - 1], ids[at]), NO_MERGE)
+            if at < len(pairs):
+                pairs[at] = merge((ids[at], ids[at + 1]), NO_MERGE)
         return ids
 
 
@@ -230,21 +232,24 @@ def encode_texts(
     return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def frequent_words(docs: DataFrame, vocabulary_file: str, most: int, text: str = "text") -> DataFrame:
-    """The ``most`` frequent words of all documents with their counts; ties by code point."""
+def frequent_words(docs: DataFrame, most: int, text: str = "text") -> list[str]:
+    """At most ``most`` of the most frequent space-separated pieces of all documents.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(vocabulary_file)
-        for batch in batches:
-            counts: Counter[str] = Counter()
-            for content in batch.column(0):
-                counts.update(vocabulary.words(content.as_py() or ""))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "count"]
-            )
-
-    counts = docs.select(text).mapInArrow(count, "word string, count bigint")
-    return counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(most)
+    A piece must be at least so frequent that no more than ``most`` are; that frequency
+    follows from the number of pieces per range of counts, a few hundred numbers.
+    """
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "word-counts")
+    pieces = docs.select(F.explode(F.split(text, " ")).alias("piece")).groupBy("piece").count()
+    pieces = pieces.where((F.col("count") > 1) & F.length("piece").between(1, LONGEST_PIECE))
+    pieces.withColumn("range", F.floor(F.log2("count") * 8)).write.parquet(folder)
+    pieces = spark.read.parquet(folder)
+    least, taken = None, 0
+    for number, size in pieces.groupBy("range").count().orderBy(F.desc("range")).collect():
+        taken += size
+        if taken > most:
+            break
+        least = number
+    return [] if least is None else [row["piece"] for row in pieces.where(F.col("range") >= least).select("piece").collect()]
 
 
 class Codec:
@@ -255,8 +260,8 @@ class Codec:
         context.addFile(tokenizer_path)
         self.vocabulary_file = os.path.basename(tokenizer_path)
         vocabulary = _vocabulary(self.vocabulary_file)
-        words = frequent_words(docs, self.vocabulary_file, lexicon_words, text).collect()
-        table = compile_lexicon({row["word"]: vocabulary.merge(row["word"]) for row in words})
+        words = {word for piece in frequent_words(docs, lexicon_words, text) for word in WORDS.findall(f" {piece}")}
+        table = compile_lexicon({word: vocabulary.merge(word) for word in words})
         # Spark serves the file to executors from its own folder and removes that folder at its end.
         self.lexicon_file = f"lexicon-{uuid.uuid4().hex}.npy"
         folder = os.path.join(SparkFiles.getRootDirectory(), uuid.uuid4().hex)
@@ -273,11 +278,11 @@ class Codec:
             vocabulary, (lexicon, merged) = _vocabulary(vocabulary_file), _worker_lexicon(lexicon_file)
             for texts in batches:
                 _, bounds = text_bytes(texts)
-                packed: list[bytes] = []
+                # Each slice leaves as soon as it is done, so a worker never holds a batch's ids at once.
                 for first, last in slices(bounds, SLICE_BYTES):
                     part = [content or "" for content in texts[first:last].to_pylist()]
-                    packed += [ids.tobytes() for ids in encode_texts(part, vocabulary, lexicon, merged)]
-                yield pa.array(packed, pa.binary())
+                    found = encode_texts(part, vocabulary, lexicon, merged)
+                    yield pa.array([ids.tobytes() for ids in found], pa.binary())
 
         return encoded.asNondeterministic()(text)
 
@@ -289,11 +294,11 @@ class Codec:
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = _vocabulary(vocabulary_file).tokens.__getitem__
             for packed in batches:
-                texts = [
-                    b"".join(map(token, np.frombuffer(each.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
-                    for each in packed
-                ]
-                yield pa.array(texts, pa.string())
+                for first in range(0, len(packed), DECODED_AT_ONCE):
+                    yield pa.array([
+                        b"".join(map(token, np.frombuffer(ids.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
+                        for ids in packed[first : first + DECODED_AT_ONCE]
+                    ], pa.string())
 
         return decoded.asNondeterministic()(ids)
 

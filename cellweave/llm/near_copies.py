@@ -33,7 +33,7 @@ SKETCH_SIZE = 64
 #: Inverted lists of a document: its smallest values, and runs of neighbours as (length, step).
 FIRST_LISTS = (8, ((8, 6), (16, 6)))
 #: The lists of the second search, among classes that already have a close pair.
-MORE_LISTS = (SKETCH_SIZE, ((8, 1), (16, 1), (24, 2)))
+MORE_LISTS = (0, ((16, 1), (20, 1), (28, 1)))
 #: Standard deviations by which an estimate may fall short of the threshold.
 MARGIN = 4
 
@@ -127,26 +127,26 @@ def _list_keys(singles: int, runs: tuple[tuple[int, int], ...]) -> Column:
 
 
 def candidate_pairs(classes: DataFrame, threshold: float, lists: tuple = FIRST_LISTS) -> DataFrame:
-    """Pairs ``a, b`` of classes that lead or follow in a common list and differ little enough in size.
+    """Pairs ``a, b`` of classes with different labels, one of which leads a list that both are in.
 
     Each list is led by the two members that come first and last in an order of its own, so
-    close copies meet under many leaders.
+    close copies meet under many leaders.  Pairs whose sizes rule out the threshold are left out.
     """
-    postings = classes.select("class", "n_shingles", F.explode(_list_keys(*lists)).alias("list"))
-    member = F.struct(F.xxhash64("list", "class"), "class", "n_shingles")
+    postings = classes.select("class", "label", "n_shingles", F.explode(_list_keys(*lists)).alias("list"))
+    member = F.struct(F.xxhash64("list", "class"), "class", "label", "n_shingles")
     leaders = (
         postings.groupBy("list")
         .agg(F.min(member).alias("first"), F.max(member).alias("last"))
         .where("first.class <> last.class")
         .select("list", F.explode(F.array("first", "last")).alias("leader"))
     )
-    near_in_size = F.least("n_shingles", "leader.n_shingles") >= threshold * F.greatest(
-        "n_shingles", "leader.n_shingles"
-    )
+    sizes = F.col("m.n_shingles"), F.col("leader.n_shingles")
+    near_in_size = F.least(*sizes) >= threshold * F.greatest(*sizes)
+    apart = (F.col("m.label") != F.col("leader.label")) & near_in_size
     return (
-        postings.join(leaders, "list")
-        .where((F.col("class") != F.col("leader.class")) & near_in_size)
-        .select(F.least("class", "leader.class").alias("a"), F.greatest("class", "leader.class").alias("b"))
+        postings.alias("m")
+        .join(leaders.alias("l"), (F.col("m.list") == F.col("l.list")) & apart)
+        .select(F.least("m.class", "leader.class").alias("a"), F.greatest("m.class", "leader.class").alias("b"))
         .distinct()
     )
 
@@ -172,28 +172,36 @@ def exact_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def group_labels(links: DataFrame, folder: str) -> DataFrame:
     """``class, label`` of every linked class; classes have one label if links connect them.
 
-    Each round takes the smallest label among a class and its neighbours and then that
-    label's own label, so long chains shrink quickly.  Rounds are written under ``folder``.
+    Each round replaces every class by the smallest neighbour of its smallest neighbour and
+    keeps only links between different replacements, so large groups shrink to a few classes at
+    once.  Rounds are written under ``folder``.
     """
     spark = links.sparkSession
-    both = links.union(links.select("b", "a")).toDF("class", "neighbour")
-    both.write.parquet(f"{folder}/links")
-    both = spark.read.parquet(f"{folder}/links")
-    both.groupBy("class").agg(F.least("class", F.min("neighbour")).alias("label")).write.parquet(f"{folder}/round-0")
-    number = 0
-    while True:
-        labels = spark.read.parquet(f"{folder}/round-{number}")
-        near = both.join(labels.toDF("neighbour", "near"), "neighbour").groupBy("class").agg(F.min("near").alias("near"))
-        lower = labels.join(near, "class").select("class", "label", F.least("label", "near").alias("lower"))
-        above = labels.toDF("lower", "above")
-        number += 1
-        lower.join(above, "lower").select(
-            "class", F.least("lower", "above").alias("label"), (F.least("lower", "above") < F.col("label")).alias("moved")
-        ).write.parquet(f"{folder}/moved-{number}")
-        moved = spark.read.parquet(f"{folder}/moved-{number}")
-        if moved.where("moved").isEmpty():
-            return labels
-        moved.select("class", "label").write.parquet(f"{folder}/round-{number}")
+
+    def saved(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = saved(links.toDF("x", "y"), "edges-0")
+    rounds: list[DataFrame] = []
+    while not rounds or not edges.isEmpty():
+        number = len(rounds)
+        ends = edges.union(edges.select("y", "x")).toDF("class", "neighbour")
+        lower = saved(
+            ends.groupBy("class").agg(F.least("class", F.min("neighbour")).alias("lower")), f"lower-{number}"
+        )
+        parents = lower.join(lower.toDF("lower", "label"), "lower").select("class", "label")
+        rounds.append(saved(parents, f"parents-{number}"))
+        of_x, of_y = rounds[-1].toDF("x", "label_x"), rounds[-1].toDF("y", "label_y")
+        left = edges.join(of_x, "x").join(of_y, "y").where("label_x <> label_y")
+        left = left.select(F.least("label_x", "label_y").alias("x"), F.greatest("label_x", "label_y").alias("y"))
+        edges = saved(left.distinct(), f"edges-{number + 1}")
+    labels = rounds[0]
+    for later in rounds[1:]:
+        labels = labels.join(later.toDF("label", "next"), "label", "left").select(
+            "class", F.coalesce("next", "label").alias("label")
+        )
+    return labels
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -217,7 +225,8 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")),
         "classes",
     )
-    pairs = saved(estimated_pairs(candidate_pairs(classes, threshold), classes, threshold), "pairs")
+    alone = classes.withColumn("label", F.col("class"))
+    pairs = saved(estimated_pairs(candidate_pairs(alone, threshold), classes, threshold), "pairs")
     close = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     close = saved(classes.join(close, "class"), "close")
 
@@ -228,10 +237,9 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     links = saved(exact_links(pairs, sets, percent), "links")
     labels = group_labels(links, f"{folder}/first")
-    more = candidate_pairs(close, threshold, MORE_LISTS)
-    of_a, of_b = labels.toDF("a", "label_a"), labels.toDF("b", "label_b")
-    apart = more.join(of_a, "a", "left").join(of_b, "b", "left").where("NOT label_a <=> label_b OR label_a IS NULL")
-    new_pairs = saved(estimated_pairs(apart.select("a", "b").exceptAll(pairs), close, threshold), "more-pairs")
+    labelled = close.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
+    more = candidate_pairs(labelled, threshold, MORE_LISTS)
+    new_pairs = saved(estimated_pairs(more, close, threshold), "more-pairs")
     more_links = saved(exact_links(new_pairs, sets, percent), "more-links")
     labels = group_labels(links.union(more_links), f"{folder}/second")
 

@@ -74,8 +74,8 @@ def measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     newline = np.flatnonzero(data == 10)
     line_starts = np.union1d(bounds[:-1], newline + 1)
     line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
-    line_ends = line_ends - (data[line_ends - 1] == 10) if len(line_ends) else line_ends
+    line_ends = np.append(line_starts, len(data))[1:]
+    line_ends = line_ends - (data[line_ends - 1] == 10)
     has_word = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[has_word], line_ends[has_word]
     line_owner = np.searchsorted(bounds, line_starts, side="right") - 1
