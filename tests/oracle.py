@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = [
     "share_history", "sparse_rows", "cell_store", "load_journal", "load_requests", "channel_ref",
@@ -38,6 +39,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
