@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with a compiled lexicon of the corpus's frequent words.
 
-Spark counts the words of all documents.  The most frequent ones are encoded once and
+Texts are cut at single spaces between words, where no token can span the cut.  Spark
+counts these words over all documents.  The most frequent ones are encoded once and
 compiled into a minimal acyclic transducer: words share prefixes and suffixes, each path
 sums to the word's number, and the number leads to its token ids.  The transducer is one
 file that Spark hands to every executor, where workers map it into memory.  Words that it
-lacks are merged by the tokenizer's rules, so ids never depend on the lexicon.
+lacks are merged by the tokenizer itself, so ids never depend on the lexicon.
 
 Ids are kept as packed little-endian unsigned 32-bit integers (BINARY).
 """
@@ -13,98 +14,89 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cellweave.llm.text import slices, text_bytes
 from cellweave.session import run_dir
 from cellweave.sources.tables import read_parquet_table
 
-#: How byte-level tokenizers split text into words before merging.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
-
 LEXICON_WORDS = 1 << 17
-LONGEST_PIECE = 64
-#: Words merged and remembered by one worker before it starts afresh.
-REMEMBERED_WORDS = 1 << 18
+LONGEST_WORD = 64
+#: Bytes of text encoded, and tokens decoded, at once inside a task.
 SLICE_BYTES = 1 << 21
-DECODED_AT_ONCE = 256
-
-
-def _byte_letters() -> list[str]:
-    """The letter that stands for each byte in a vocabulary file: itself if printable, else one from U+0100 on."""
+SLICE_TOKENS = 1 << 19
+
+#: First bytes of the UTF-8 characters among which Unicode has white space: two and three bytes long.
+SPACE_LEADS_2 = np.isin(np.arange(256), [0xC2])
+SPACE_LEADS_3 = np.isin(np.arange(256), [0xE1, 0xE2, 0xE3])
+
+
+def load_tokenizer(path: str) -> Tokenizer:
+    """A byte-level BPE tokenizer whose tokens never reach across a single space between words."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    split = content["pre_tokenizer"]
+    plain = content["model"]["type"] == "BPE" and split["type"] == "ByteLevel" and split["use_regex"]
+    if not plain or split["add_prefix_space"] or content["normalizer"]:
+        raise ValueError("not a plain byte-level BPE tokenizer")
+    if any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in content["added_tokens"]):
+        raise ValueError("added tokens that take in white space are not supported")
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of every token by id; NULL for ids without a token.
+
+    Vocabulary files write each byte as a letter: itself if printable, else one from U+0100 on.
+    """
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
-    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
-
-
-#: Stands for a pair that does not merge; every real rank is lower.
-NO_MERGE = (1 << 62, -1)
-
-
-class Vocabulary:
-    """Merges and tokens of a byte-level BPE file."""
-
-    def __init__(self, content: bytes):
-        file = json.loads(content)
-        split, model = file["pre_tokenizer"], file["model"]
-        plain = model["type"] == "BPE" and split["type"] == "ByteLevel" and split["use_regex"]
-        if not plain or split["add_prefix_space"] or file["normalizer"] or model.get("ignore_merges"):
-            raise ValueError("not a plain byte-level BPE tokenizer")
-        byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
-        ids = model["vocab"]
-        self.tokens = {number: bytes(byte_of[letter] for letter in token) for token, number in ids.items()}
-        self.byte_ids = [ids[letter] for letter in _byte_letters()]
-        self.merges = {}
-        for rank, pair in enumerate(model["merges"]):
-            left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[ids[left], ids[right]] = (rank, ids[left + right])
-        self.special = {}
-        for token in file["added_tokens"]:
-            if token["lstrip"] or token["rstrip"] or token["single_word"]:
-                raise ValueError("added tokens that take in white space are not supported")
-            self.special[token["content"]] = token["id"]
-            self.tokens[token["id"]] = token["content"].encode()
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self.split = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
-
-    def words(self, text: str) -> list[str]:
-        """The words of a text; special tokens stand as words of their own."""
-        if self.split is None or not self.split.search(text):
-            return WORDS.findall(text)
-        parts = self.split.split(text)
-        return [w for n, part in enumerate(parts) for w in ([part] if n % 2 else WORDS.findall(part))]
-
-    def merge(self, word: str) -> list[int]:
-        """A word's ids: the pair with the lowest rank, the first of equals, is merged until none is left."""
-        if word in self.special:
-            return [self.special[word]]
-        ids = [self.byte_ids[byte] for byte in word.encode()]
-        merge = self.merges.get
-        pairs = [merge(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
-        while pairs and (best := min(pairs)) is not NO_MERGE:
-            at = pairs.index(best)
-            ids[at : at + 2] = [best[1]]
-            del pairs[at]
-            if at:
-                pairs[at - 1] = merge((ids[at - 1], ids[at]), NO_MERGE)
-            if at < len(pairs):
-                pairs[at] = merge((ids[at], ids[at + 1]), NO_MERGE)
-        return ids
+    byte_of = {chr(byte if byte in printable else next(others)): byte for byte in range(256)}
+    ids = tokenizer.get_vocab(with_added_tokens=True)
+    tokens: list[bytes | None] = [None] * (max(ids.values()) + 1)
+    for token, number in ids.items():
+        tokens[number] = bytes(map(byte_of.__getitem__, token)) if byte_of.keys() >= set(token) else token.encode()
+    for number, added in tokenizer.get_added_tokens_decoder().items():
+        tokens[number] = added.content.encode()
+    return pa.array(tokens, pa.large_binary())
+
+
+def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where words begin: at each text's start, and at each space with no other white space beside it.
+
+    Beside characters that share their first byte with a Unicode space, texts stay uncut.
+    """
+    at = np.flatnonzero(data[:-1] == 32)
+    at = at[at > 0]
+    before, after = data[at - 1], data[at + 1]
+    wide = (before >= 128) & (SPACE_LEADS_2[data[at - 2]] | SPACE_LEADS_3[data[at - 3]])
+    cut = (before > 32) & (after > 32) & ~wide & ~SPACE_LEADS_2[after] & ~SPACE_LEADS_3[after]
+    begins = np.zeros(len(data), bool)
+    begins[at[cut]] = True
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    return np.flatnonzero(begins)
+
+
+def distinct_words(data: np.ndarray, starts: np.ndarray) -> pa.DictionaryArray:
+    """The words of some texts in order, each different one stored once."""
+    offsets = np.append(starts, len(data)).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
 
 
 def compile_lexicon(entries: dict[str, list[int]]) -> np.ndarray:
@@ -170,9 +162,9 @@ class Lexicon:
             table[a:b] for a, b in zip(ends[:-1], ends[1:])
         )
 
-    def find(self, words: list[str]) -> np.ndarray:
+    def find(self, words: pa.Array) -> np.ndarray:
         """The number of each word, or -1."""
-        data, bounds = text_bytes(pa.array(words, pa.large_string()))
+        data, bounds = text_bytes(words)
         lengths = np.diff(bounds)
         state, number = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         active, step = np.flatnonzero(lengths > 0), 0
@@ -191,65 +183,89 @@ class Lexicon:
         return np.where(found, number, -1)
 
 
+class Merger:
+    """The tokenizer's own merges for many words at once, and the bytes of its tokens."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+        self.tokens = token_bytes(self.tokenizer)
+        self.sizes = pc.fill_null(pc.binary_length(self.tokens), 0).to_numpy()
+
+    def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids begin.
+
+        Words that may stand side by side go to the tokenizer as one text; the lengths of
+        its tokens tell where a word ends.
+        """
+        data, bounds = text_bytes(words)
+        joined = np.zeros(len(data) + 1, bool)
+        joined[word_starts(data, bounds[[0, -1]])] = True
+        apart = bounds[1:-1][~joined[bounds[1:-1]]].tolist()
+        texts = [data[a:b].tobytes().decode() for a, b in zip([0, *apart], [*apart, len(data)])]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(each.ids for each in found), np.int64)
+        return ids, np.searchsorted(np.cumsum(self.sizes[ids]), bounds, side="right")
+
+
 @lru_cache(maxsize=2)
-def _vocabulary(name: str) -> Vocabulary:
-    with open(SparkFiles.get(name), "rb") as file:
-        return Vocabulary(file.read())
+def _worker_merger(name: str) -> Merger:
+    return Merger(SparkFiles.get(name))
 
 
 @lru_cache(maxsize=2)
-def _worker_lexicon(name: str) -> tuple[Lexicon, dict[str, list[int]]]:
-    return Lexicon(np.load(SparkFiles.get(name), mmap_mode="r")), {}
-
-
-def encode_texts(
-    texts: list[str], vocabulary: Vocabulary, lexicon: Lexicon, merged: dict[str, list[int]]
-) -> list[np.ndarray]:
-    """The ids of each text.  ``merged`` remembers words that the lexicon lacks."""
-    split = [vocabulary.words(text) for text in texts]
-    places, words = pd.factorize(np.array([*chain.from_iterable(split), ""], dtype=object)[:-1])
-    if not len(words):
-        return [np.zeros(0, "<u4")] * len(texts)
-    numbers = lexicon.find(list(words))
+def _worker_lexicon(name: str) -> Lexicon:
+    return Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
+
+
+def encode_texts(data: np.ndarray, bounds: np.ndarray, merger: Merger, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and where each text's ids begin."""
+    starts = word_starts(data, bounds)
+    if not len(starts):
+        return np.zeros(0, "<u4"), np.zeros(len(bounds), np.int64)
+    found = distinct_words(data, starts)
+    words, places = found.dictionary, found.indices.to_numpy()
+    numbers = lexicon.find(words)
     unseen = np.flatnonzero(numbers < 0)
-    if len(merged) > REMEMBERED_WORDS:
-        merged.clear()
-    extra = []
-    for word in words[unseen].tolist():
-        ids = merged.get(word)
-        if ids is None:
-            ids = merged[word] = vocabulary.merge(word)
-        extra.append(ids)
+    extra, extra_bounds = merger.merge(words.take(pa.array(unseen)))
     begins, ends = lexicon.begins[numbers], lexicon.begins[np.minimum(numbers + 1, len(lexicon.begins) - 1)]
-    extra_ends = len(lexicon.ids) + np.cumsum([len(ids) for ids in extra], dtype=np.int64)
-    ends[unseen] = extra_ends
-    begins[unseen] = np.concatenate(([len(lexicon.ids)], extra_ends[:-1]))[: len(unseen)]
-    ids = np.concatenate((lexicon.ids, np.fromiter(chain.from_iterable(extra), np.int64))).astype("<u4")
+    begins[unseen], ends[unseen] = len(lexicon.ids) + extra_bounds[:-1], len(lexicon.ids) + extra_bounds[1:]
+    ids = np.concatenate((lexicon.ids, extra)).astype("<u4")
     lengths = (ends - begins)[places]
     stops = np.cumsum(lengths)
     out = ids[np.arange(stops[-1]) + np.repeat(begins[places] - (stops - lengths), lengths)]
-    cuts = np.concatenate(([0], stops))[np.cumsum([0] + [len(each) for each in split])]
-    return [out[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    return out, np.concatenate(([0], stops))[np.searchsorted(starts, bounds)]
 
 
 def frequent_words(docs: DataFrame, most: int, text: str = "text") -> list[str]:
-    """At most ``most`` of the most frequent space-separated pieces of all documents.
+    """At most ``most`` of the most frequent words of all documents, found more than once.
 
-    A piece must be at least so frequent that no more than ``most`` are; that frequency
-    follows from the number of pieces per range of counts, a few hundred numbers.
+    A word must be at least so frequent that no more than ``most`` are; that frequency
+    follows from the number of words per range of counts, a few hundred numbers.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "word-counts")
-    pieces = docs.select(F.explode(F.split(text, " ")).alias("piece")).groupBy("piece").count()
-    pieces = pieces.where((F.col("count") > 1) & F.length("piece").between(1, LONGEST_PIECE))
-    pieces.withColumn("range", F.floor(F.log2("count") * 8)).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_bytes(batch.column(0))
+            for first, last in slices(bounds, SLICE_BYTES):
+                part = data[bounds[first] : bounds[last]]
+                found = distinct_words(part, word_starts(part, bounds[first : last + 1] - bounds[first]))
+                times = np.bincount(found.indices.to_numpy(), minlength=len(found.dictionary))
+                short = pc.less_equal(pc.binary_length(found.dictionary), LONGEST_WORD)
+                words = pa.record_batch([found.dictionary.cast(pa.string()), pa.array(times)], ["word", "count"])
+                yield words.filter(short)
+
+    words = docs.select(text).mapInArrow(counted, "word string, count bigint")
+    words = words.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
+    words.withColumn("range", F.floor(F.log2("count") * 8)).write.parquet(folder)
+    words = spark.read.parquet(folder)
     least, taken = None, 0
-    for number, size in pieces.groupBy("range").count().orderBy(F.desc("range")).collect():
+    for number, size in words.groupBy("range").count().orderBy(F.desc("range")).collect():
         taken += size
         if taken > most:
             break
         least = number
-    return [] if least is None else [row["piece"] for row in pieces.where(F.col("range") >= least).select("piece").collect()]
+    return [] if least is None else [row["word"] for row in words.where(F.col("range") >= least).select("word").collect()]
 
 
 class Codec:
@@ -258,10 +274,10 @@ class Codec:
     def __init__(self, docs: DataFrame, tokenizer_path: str, lexicon_words: int = LEXICON_WORDS, text: str = "text"):
         context = docs.sparkSession.sparkContext
         context.addFile(tokenizer_path)
-        self.vocabulary_file = os.path.basename(tokenizer_path)
-        vocabulary = _vocabulary(self.vocabulary_file)
-        words = {word for piece in frequent_words(docs, lexicon_words, text) for word in WORDS.findall(f" {piece}")}
-        table = compile_lexicon({word: vocabulary.merge(word) for word in words})
+        self.tokenizer_file = os.path.basename(tokenizer_path)
+        words = frequent_words(docs, lexicon_words, text)
+        ids, bounds = _worker_merger(self.tokenizer_file).merge(pa.array(words, pa.large_string()))
+        table = compile_lexicon({word: ids[a:b].tolist() for word, a, b in zip(words, bounds[:-1], bounds[1:])})
         # Spark serves the file to executors from its own folder and removes that folder at its end.
         self.lexicon_file = f"lexicon-{uuid.uuid4().hex}.npy"
         folder = os.path.join(SparkFiles.getRootDirectory(), uuid.uuid4().hex)
@@ -271,34 +287,37 @@ class Codec:
 
     def encode(self, text: Column) -> Column:
         """The packed ids of a text; NULL counts as empty.  Special tokens inside texts are recognised."""
-        vocabulary_file, lexicon_file = self.vocabulary_file, self.lexicon_file
+        tokenizer_file, lexicon_file = self.tokenizer_file, self.lexicon_file
 
         @F.arrow_udf("binary")
         def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, (lexicon, merged) = _vocabulary(vocabulary_file), _worker_lexicon(lexicon_file)
+            merger, lexicon = _worker_merger(tokenizer_file), _worker_lexicon(lexicon_file)
             for texts in batches:
-                _, bounds = text_bytes(texts)
+                data, bounds = text_bytes(texts)
                 # Each slice leaves as soon as it is done, so a worker never holds a batch's ids at once.
                 for first, last in slices(bounds, SLICE_BYTES):
-                    part = [content or "" for content in texts[first:last].to_pylist()]
-                    found = encode_texts(part, vocabulary, lexicon, merged)
-                    yield pa.array([ids.tobytes() for ids in found], pa.binary())
+                    edges = bounds[first : last + 1]
+                    ids, cuts = encode_texts(data[edges[0] : edges[-1]], edges - edges[0], merger, lexicon)
+                    yield pa.array([ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
 
         return encoded.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         """The text of packed ids, special tokens included; bytes that are not UTF-8 become U+FFFD."""
-        vocabulary_file = self.vocabulary_file
+        tokenizer_file = self.tokenizer_file
 
         @F.arrow_udf("string")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            token = _vocabulary(vocabulary_file).tokens.__getitem__
+            tokens = _worker_merger(tokenizer_file).tokens
             for packed in batches:
-                for first in range(0, len(packed), DECODED_AT_ONCE):
-                    yield pa.array([
-                        b"".join(map(token, np.frombuffer(ids.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace")
-                        for ids in packed[first : first + DECODED_AT_ONCE]
-                    ], pa.string())
+                sizes = pc.fill_null(pc.binary_length(packed), 0).to_numpy() // 4
+                for first, last in slices(np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))), SLICE_TOKENS):
+                    part = [content or b"" for content in packed[first:last].to_pylist()]
+                    found = tokens.take(pa.array(np.frombuffer(b"".join(part), "<u4")))
+                    content, bounds = text_bytes(found)
+                    edges = bounds[np.cumsum([0, *sizes[first:last]])]
+                    texts = [content[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(edges[:-1], edges[1:])]
+                    yield pa.array(texts, pa.string())
 
         return decoded.asNondeterministic()(ids)
 
