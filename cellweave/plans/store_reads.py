@@ -23,6 +23,7 @@ from cellweave.operators.current import (
     read_rows,
 )
 from cellweave.operators.ordering import with_global_position, with_running_total
+from cellweave.session import run_dir
 from cellweave.sources.tables import read_cell_table
 
 STORED_OUT = ["rowkey", "family", "qualifier", "ts", "value", "load_id"]
@@ -323,15 +324,32 @@ def qualifier_type_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per load: cells, distinct keys, qualifiers and families, version span and empty values."""
-    return _cells(spark, folder).groupBy("load_id").agg(
+    """Per load: cells, distinct keys, qualifiers and families, version span and empty values.
+
+    Cells are first reduced to one row per key, and to one per qualifier, so distinct
+    counts don't multiply the cells that move.
+    """
+    stored = _cells(spark, folder)
+    by_key = stored.groupBy("load_id", "rowkey").agg(
         F.count(F.lit(1)).alias("cells"),
-        F.count_distinct("rowkey").alias("row_keys"),
-        F.count_distinct("family", "qualifier").alias("qualifiers"),
-        F.count_distinct("family").alias("families"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
-        F.sum(F.when(F.length("value") == 0, 1).otherwise(0)).cast("long").alias("empty_values"),
+        F.count(F.when(F.length("value") == 0, 1)).alias("empty_values"),
+    )
+    by_load = by_key.groupBy("load_id").agg(
+        F.sum("cells").alias("cells"),
+        F.count("rowkey").alias("row_keys"),
+        F.min("min_ts").alias("min_ts"),
+        F.max("max_ts").alias("max_ts"),
+        F.sum("empty_values").alias("empty_values"),
+    )
+    named = stored.select(F.col("load_id").alias("named_load"), "family", "qualifier").distinct()
+    names = named.groupBy("named_load").agg(
+        F.count(F.when(F.col("family").isNotNull(), F.col("qualifier"))).alias("qualifiers"),
+        F.count_distinct("family").alias("families"),
+    )
+    return by_load.join(names, F.col("load_id").eqNullSafe(F.col("named_load"))).select(
+        "load_id", "cells", "row_keys", "qualifiers", "families", "min_ts", "max_ts", "empty_values"
     )
 
 
@@ -429,11 +447,14 @@ def load_key_ranges(spark: SparkSession, folder: str) -> DataFrame:
     loads whose first key is at most this load's last key, and ``ends`` the
     number whose last key is below this load's first key, the overlapping
     others are ``starts - ends - 1``.  Both counts are distributed running
-    totals over the loads' end points.
+    totals over the loads' end points.  The store is read once: the loads' ranges
+    are written to the shared folder before the sweep.
     """
-    per_load = _cells(spark, folder).groupBy("load_id").agg(
+    ranges = run_dir(spark, "load_key_ranges")
+    _cells(spark, folder).groupBy("load_id").agg(
         F.min("rowkey").alias("first_key"), F.max("rowkey").alias("last_key"), F.count(F.lit(1)).alias("cells")
-    )
+    ).write.parquet(ranges)
+    per_load = spark.read.parquet(ranges)
     # Events sort by key; at an equal key, the kind decides whether the point counts as before.
     starts = per_load.select(F.col("first_key").alias("k"), F.lit(0).alias("kind"), F.lit(1).alias("w"),
                              F.lit(None).cast("long").alias("q")).unionByName(
