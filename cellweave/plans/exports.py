@@ -28,11 +28,13 @@ CELL_TEXT_SCHEMA = "rowkey STRING, family STRING, qualifier STRING, ts BIGINT, v
 
 
 def cell_store_text_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored cell as a tab-separated line (key in hex), written and read back."""
-    stored = read_cell_table(spark, folder)
-    ordered = stored.repartitionByRange("rowkey").sortWithinPartitions(
-        "rowkey", "family", "qualifier", F.col("ts").desc(), "load_id"
-    )
+    """Every stored cell as a tab-separated line (key in hex), written and read back.
+
+    Files hold ascending ranges of the whole cell order, so a key with very many
+    cells or versions continues in the next file.
+    """
+    cell_order = ["rowkey", "family", "qualifier", F.col("ts").desc(), "load_id"]
+    ordered = read_cell_table(spark, folder).repartitionByRange(*cell_order).sortWithinPartitions(*cell_order)
     lines = ordered.select(
         F.hex("rowkey").alias("rowkey_hex"),
         "family",
