@@ -11,6 +11,9 @@
 4. The full sets of the remaining pairs are compared exactly, and linked classes are joined.
 5. Classes that had any close pair are searched once more through many more lists, for
    links between different groups.
+6. These searches join most groups cheaply but can miss links, so a last one covers every
+   other pair.  Each class is listed under its rarest shingles, so many that two sets which reach
+   the threshold must share a list; all members of a list from different groups are paired.
 
 Words are compared by 64-bit hashes after lower-casing A-Z.
 """
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellweave.llm.text import mix, slices, span_hashes, text_bytes, word_spans
@@ -37,6 +40,12 @@ MORE_LISTS = (0, ((16, 1), (20, 1), (28, 1)))
 #: Standard deviations by which an estimate may fall short of the threshold.
 MARGIN = 4
 
+#: One text in so many is read to find common shingles; those in at least ``COMMON_FROM`` of these texts count.
+SAMPLE_RATE = 32
+COMMON_FROM = 3
+#: Common shingles are remembered in a table of this many bytes, whatever the input's size.
+COMMON_TABLE = 1 << 22
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -151,6 +160,82 @@ def candidate_pairs(classes: DataFrame, threshold: float, lists: tuple = FIRST_L
     )
 
 
+def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """How common shingles are, as the logarithm of a count in a sample, by the last bits of their hash.
+
+    The table only orders shingles.  One that is missing from the sample, or shares its place
+    with another, makes lists longer but loses no pair.
+    """
+    sample = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_RATE)) == 0).distinct()
+    shingles = sample.select(F.explode(_full_set(F.col("text"), width)["shingles"]).alias("shingle"))
+    counts = shingles.groupBy("shingle").count().where(F.col("count") >= COMMON_FROM)
+    place = F.col("shingle").bitwiseAND(F.lit(COMMON_TABLE - 1)).cast("int").alias("place")
+    found = counts.groupBy(place).agg(F.floor(F.log2(F.max("count"))).cast("int").alias("level")).toArrow()
+    table = np.zeros(COMMON_TABLE, np.uint8)
+    table[found["place"].to_numpy()] = found["level"].to_numpy()
+    return table
+
+
+def rare_shingles(text: Column, width: int, percent: int, common: np.ndarray) -> Column:
+    """A text's class and its rarest shingles: ``rare``, of which the first ``n_short`` are enough for a smaller set.
+
+    With shingles in one order for all sets, two sets that share ``least`` shingles have one in
+    common among the first ``size - least + 1`` of each.  At the threshold a set shares ``percent``
+    of its shingles with any other, and more with one at least as large as itself.
+    """
+
+    @F.arrow_udf("struct<class: bigint, n_short: int, rare: array<bigint>>")
+    def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            classes, short, rare = [], [], []
+            for found in _shingle_sets(texts, width):
+                size = len(found)
+                in_order = found[np.argsort(common[found & (COMMON_TABLE - 1)], kind="stable")]
+                classes.append(_set_class(found))
+                short.append(size + 1 + -2 * percent * size // (100 + percent))
+                rare.append(in_order[: size + 1 + -percent * size // 100])
+            yield pa.StructArray.from_arrays(
+                [pa.array(classes, pa.int64()), pa.array(short, pa.int32()), _lists(rare)],
+                ["class", "n_short", "rare"],
+            )
+
+    return rarest.asNondeterministic()(text)
+
+
+def remaining_pairs(docs: DataFrame, labelled: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
+    """All pairs ``a, b`` of classes with different labels that can reach the threshold.
+
+    ``labelled`` has ``class, label, n_shingles``.  Lists within one group are left out
+    before any pairs are made.  Adaptive execution splits long lists over several tasks.
+    """
+    rare = rare_shingles(F.col("text"), width, percent, common_shingles(docs, width))
+    by_class = (
+        docs.select(rare.alias("found"))
+        .select("found.*")
+        .groupBy("class")
+        .agg(F.first(F.struct("n_short", "rare")).alias("found"))
+        .join(labelled, "class")
+    )
+    postings = by_class.select(
+        "class", "label", "n_shingles", "found.n_short", F.posexplode("found.rare").alias("place", "shingle")
+    ).select("shingle", "class", "label", "n_shingles", (F.col("place") < F.col("n_short")).alias("short"))
+    same_list = Window.partitionBy("shingle")
+    across = postings.withColumn("several", F.min("label").over(same_list) < F.max("label").over(same_list))
+    across.where("several").drop("several").write.parquet(folder)
+    shared = docs.sparkSession.read.parquet(folder)
+    sizes = F.col("s.n_shingles"), F.col("l.n_shingles")
+    in_order = (sizes[0] < sizes[1]) | ((sizes[0] == sizes[1]) & (F.col("s.class") < F.col("l.class")))
+    near_in_size = 100 * sizes[0] >= percent * sizes[1]
+    apart = F.col("s.label") != F.col("l.label")
+    return (
+        shared.where("short")
+        .alias("s")
+        .join(shared.alias("l"), (F.col("s.shingle") == F.col("l.shingle")) & apart & in_order & near_in_size)
+        .select(F.least("s.class", "l.class").alias("a"), F.greatest("s.class", "l.class").alias("b"))
+        .distinct()
+    )
+
+
 def estimated_pairs(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose union sketch does not rule out the threshold."""
     sketches = classes.select("class", "sketch")
@@ -230,18 +315,30 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     close = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
     close = saved(classes.join(close, "class"), "close")
 
-    wanted = close.select("first_id", F.col("class").alias("wanted"))
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = texts.select("wanted", _full_set(F.col("text"), width).alias("full"))
-    sets = saved(sets.where("wanted = full.class").select("full.*"), "sets")
+    def full_sets(of: DataFrame) -> DataFrame:
+        wanted = of.select("first_id", F.col("class").alias("wanted"))
+        texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")))
+        sets = texts.select("wanted", _full_set(F.col("text"), width).alias("full"))
+        return sets.where("wanted = full.class").select("full.*")
 
+    sets = saved(full_sets(close), "sets")
     links = saved(exact_links(pairs, sets, percent), "links")
     labels = group_labels(links, f"{folder}/first")
     labelled = close.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
     more = candidate_pairs(labelled, threshold, MORE_LISTS)
     new_pairs = saved(estimated_pairs(more, close, threshold), "more-pairs")
     more_links = saved(exact_links(new_pairs, sets, percent), "more-links")
-    labels = group_labels(links.union(more_links), f"{folder}/second")
+    links = links.union(more_links)
+    labels = group_labels(links, f"{folder}/second")
+
+    labelled = classes.select("class", "n_shingles").join(labels, "class", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "class"))
+    rest = remaining_pairs(docs, labelled, width, percent, f"{folder}/shared-lists")
+    rest = saved(estimated_pairs(rest, classes, threshold), "last-pairs")
+    in_rest = rest.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    new_sets = saved(full_sets(classes.join(in_rest, "class").join(close, "class", "left_anti")), "last-sets")
+    last_links = saved(exact_links(rest, sets.union(new_sets), percent), "last-links")
+    labels = group_labels(links.union(last_links), f"{folder}/last")
 
     groups = classes.select("class", "first_id").join(labels, "class", "left").withColumn(
         "label", F.coalesce("label", "class")
