@@ -38,7 +38,7 @@ FIRST_LISTS = (8, ((8, 6), (16, 6)))
 #: The lists of the second search, among classes that already have a close pair.
 MORE_LISTS = (0, ((16, 1), (20, 1), (28, 1)))
 #: Standard deviations by which an estimate may fall short of the threshold.
-MARGIN = 4
+MARGIN = 8
 
 #: One text in so many is read to find common shingles; those in at least ``COMMON_FROM`` of these texts count.
 SAMPLE_RATE = 32
