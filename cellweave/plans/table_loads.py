@@ -12,6 +12,7 @@ import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellweave.operators.cells import cells_from_bytes
 from cellweave.operators.current import read_latest_cells
@@ -45,11 +46,17 @@ def load_into_new_target(
 
 
 def load_after_earlier(
-    spark: SparkSession, rows: DataFrame, earlier: LoadSpec, spec: LoadSpec, purpose: str
+    spark: SparkSession,
+    rows: DataFrame,
+    earlier: LoadSpec,
+    spec: LoadSpec,
+    purpose: str,
+    earlier_rows: DataFrame | None = None,
 ) -> LoadResult:
-    """Load ``spec`` into a target that already holds the ``earlier`` load."""
+    """Load ``spec`` into a target that already holds the ``earlier`` load, of ``earlier_rows`` if given."""
     namespace, base = sandbox(spark, spec.namespace, purpose)
-    run_load(spark, dataclasses.replace(earlier, namespace=namespace, base_dir=base), rows)
+    first = rows if earlier_rows is None else earlier_rows
+    run_load(spark, dataclasses.replace(earlier, namespace=namespace, base_dir=base), first)
     return run_load(spark, dataclasses.replace(spec, namespace=namespace, base_dir=base), rows)
 
 
@@ -123,14 +130,16 @@ EVENTS_CUTOFF = dt.datetime(2024, 1, 25)
 
 
 def events_since_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Events strictly after the cutoff, keyed by ``event_id`` itself, as load 2, next to one earlier instant's."""
+    """Events strictly after the cutoff, keyed by ``event_id`` itself, as load 2, next to those of the day before."""
     rows = read_parquet_table(spark, folder, "events")
     spec = LoadSpec(
         source="events", namespace="app", table="event_cells", row_key="event_id", key_kind="column",
         mode="since", incr_field="ts", incr_value=EVENTS_CUTOFF.isoformat(sep=" "), ts=FIXED_TS, load_id=2,
     )
-    earlier = dataclasses.replace(spec, mode="incr", load_id=1)
-    return load_after_earlier(spark, rows, earlier, spec, "events_since_load").cells
+    day_before = (EVENTS_CUTOFF - dt.timedelta(days=1)).isoformat(sep=" ")
+    earlier = dataclasses.replace(spec, incr_value=day_before, load_id=1)
+    until_cutoff = rows.where(F.col("ts") <= F.lit(spec.incr_value).cast(rows.schema["ts"].dataType))
+    return load_after_earlier(spark, rows, earlier, spec, "events_since_load", until_cutoff).cells
 
 
 def documents_text_cells(spark: SparkSession, folder: str) -> DataFrame:

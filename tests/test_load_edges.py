@@ -12,6 +12,7 @@ from cellweave.operators.cells import last_entry_per_name
 from cellweave.operators.filters import filter_incr_equals, filter_incr_since
 from cellweave.operators.keys import ROWKEY, rowkey_expr
 from cellweave.operators.ordering import range_partition_rows
+from cellweave.plans import table_loads
 from cellweave.plans.loads import make_cells
 from cellweave.spec import LoadSpec
 from cellweave.streaming.jobs import file_stream
@@ -107,3 +108,11 @@ def test_stream_reads_a_file_and_a_folder_of_parts(spark, tmp_path, files):
     query = stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start()
     query.awaitTermination()
     assert spark.table(name).count() == 30
+
+
+def test_events_arrive_in_a_target_that_holds_rows(spark, sf0001):
+    before = {row["namespace"] for row in spark.sql("SHOW DATABASES").collect()}
+    table_loads.events_since_load(spark, sf0001)
+    (new,) = {row["namespace"] for row in spark.sql("SHOW DATABASES").collect()} - before
+    loads = {row["load_id"] for row in spark.table(f"{new}.event_cells").select("load_id").distinct().collect()}
+    assert loads == {1, 2}
