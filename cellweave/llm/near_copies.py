@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.llm.text import mix, slices, span_hashes, text_bytes, word_spans
+from cellweave.llm.text import mix, slices, span_hashes, text_bytes, word_count, word_spans
 from cellweave.session import run_dir
 from cellweave.sources.tables import read_parquet_table
 
@@ -292,6 +292,8 @@ def group_labels(links: DataFrame, folder: str) -> DataFrame:
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id among all documents that links connect.
 
+    ``class`` and ``label`` tell apart sets and groups whose ids repeat.
+
     Documents without words are linked with nothing; those with fewer words than a shingle
     have their whole sequence as the only one.  NULL ids are never the smallest.  Stages
     are written to the shared folder, so a lost executor costs one stage at most.
@@ -344,20 +346,32 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         "label", F.coalesce("label", "class")
     )
     smallest = groups.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    by_class = groups.join(smallest, "label").select("class", "component_id")
+    by_class = groups.join(smallest, "label").select("class", "label", "component_id")
     own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return sketches.join(by_class, "class", "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    return sketches.join(by_class, "class", "left").select(
+        "doc_id", "n_shingles", own.alias("component_id"), "class", "label"
+    )
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those whose group has a smaller id; rows that share an id share its fate."""
-    groups = near_copy_groups(docs, width, percent)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
+    """One row of each group, with the smallest id (NULL last), and all documents without words.
+
+    Ids may repeat: a row is found by its id and its shingle set together.
+    """
+    groups = near_copy_groups(docs, width, percent).where("n_shingles > 0")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "class")).alias("first")
+    kept = groups.groupBy("label").agg(first).select(F.col("first.doc_id").alias("kept_id"), "first.class")
+    own = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")
+    wordless = word_count(F.col("text")) == 0
+    rows = docs.where(~wordless).select(own, shingle_sketch(F.col("text"), width, 1)["class"].alias("class"))
+    rows = rows.join(kept, "class").where(F.col("doc.doc_id").eqNullSafe(F.col("kept_id")))
+    same_row = Window.partitionBy("class").orderBy("doc.text")
+    one = rows.withColumn("row", F.row_number().over(same_row)).where("row = 1").select("doc.*")
+    return one.union(docs.where(wordless))
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of three-word shingles are at least 85 percent alike."""
     docs = read_parquet_table(spark, folder, "documents").select("doc_id", "text")
-    groups = near_copy_groups(docs, width=3, percent=85)
+    groups = near_copy_groups(docs, width=3, percent=85).drop("class", "label")
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
