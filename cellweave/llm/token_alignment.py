@@ -1,9 +1,9 @@
 """Which tokens of two tokenizers cover the same text, and how usual each pairing is in the corpus.
 
 Both tokenizers, a byte-level BPE and a sentencepiece model that starts with a space, encode
-a space followed by the text.  Their own spans of each token are the coarse cuts: characters for the
-first, bytes for the second.  A span holds whole characters, so a token with only part of a
-character, or a single byte, is cut by its decoded bytes.
+a space followed by the text.  Their own spans of each token are the coarse cuts.  A span holds
+whole characters, so a token with only part of a character, or a single byte, is cut by its
+decoded bytes.
 
 No token reaches across a single space between words.  Each different word is therefore
 aligned once, and a text's alignment is that of its words in a row.
@@ -15,9 +15,11 @@ holds; the rest, none of them in many documents, goes through a join.
 
 from __future__ import annotations
 
+import dataclasses
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ from cellweave.llm.text import slices, text_bytes
 from cellweave.session import run_dir
 from cellweave.sources.tables import read_parquet_table
 
-#: Words that a worker remembers before it starts anew.
-REMEMBERED = 1 << 17
+#: A worker goes on to remember words until it has so many.
+REMEMBERED = 1 << 19
 #: Pairs that every task holds at most.
 FREQUENT = 1 << 20
 
@@ -54,94 +56,161 @@ def piece_bytes(pieces: SentencePieceProcessor) -> list[bytes]:
     return found
 
 
-def token_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """The byte at which each token ends, given its span in bytes of whole characters."""
-    ends, at = [], 0
-    for (begin, end), token in zip(spans, tokens):
-        whole = begin == at and end - begin == len(token)
-        at = end if whole else at + len(token)
-        ends.append(at)
-    return ends
+def _expand(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of the given ranges, one range after the other."""
+    return np.repeat(begins - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _edges(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(lengths)))
+
+
+class Side:
+    """The tokens that one tokenizer gives for many words: ids, the token edges of words, and byte cuts."""
+
+    def __init__(self, ids: list[list[int]], spans: list[list[tuple[int, int]]], added: int, tokens: pa.Array):
+        self.ids = np.fromiter(chain.from_iterable(ids), np.int64)
+        self.edges = _edges(np.fromiter(map(len, ids), np.int64, len(ids)))
+        self.spans = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64).reshape(-1, 2) + added
+        self.spans[self.edges[:-1][np.diff(self.edges) > 0], 0] = 0
+        self.content, self.decoded = text_bytes(tokens.take(pa.array(self.ids)))
+
+    def keeps_bytes(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For which words the tokens' bytes are the word's."""
+        own, lengths = np.diff(self.decoded[self.edges]), np.diff(bounds)
+        same = own == lengths
+        differ = self.content[np.repeat(same, own)] != data[np.repeat(same, lengths)]
+        same[np.repeat(np.flatnonzero(same), lengths[same])[differ]] = False
+        return same
+
+    def ends(self, letters: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The byte at which each token ends.
+
+        ``letters`` tells where each character begins and ``firsts`` which one begins each word.
+        Spans give whole characters; a token that holds only a part ends where its decoded bytes do.
+        """
+        begin, end = letters[self.spans + np.repeat(firsts, np.diff(self.edges))[:, None]].T
+        whole = end - begin == np.diff(self.decoded)
+        return np.where(whole, end, self.decoded[1:])
+
+    def only(self, words: np.ndarray) -> None:
+        """Forget the tokens of all other words."""
+        counts = np.diff(self.edges)
+        chosen = np.repeat(words, counts)
+        lengths = np.diff(self.decoded)[chosen]
+        self.ids, self.spans, self.decoded = self.ids[chosen], self.spans[chosen], _edges(lengths)
+        self.edges = _edges(counts * words)
+
+
+@dataclasses.dataclass
+class Alignments:
+    """Words' numbers of tokens, groups and links (-1 if bytes were changed), their links, and groups as text."""
+
+    sizes: np.ndarray
+    links: np.ndarray
+    groups: pa.Array
+
+    def __add__(self, other: Alignments) -> Alignments:
+        return Alignments(
+            np.concatenate((self.sizes, other.sizes)),
+            np.concatenate((self.links, other.links)),
+            pa.concat_arrays([self.groups, other.groups]),
+        )
 
 
 class Aligner:
-    """Aligns words under two tokenizers and remembers them."""
+    """Aligns words under two tokenizers and remembers the first ones it meets."""
 
     def __init__(self, letters_path: str, pieces_path: str):
         self.letters = load_tokenizer(letters_path)
         self.letters.encode_special_tokens = True
-        self.letter_bytes = [token or b"" for token in token_bytes(self.letters).to_pylist()]
+        self.letter_tokens = token_bytes(self.letters)
         self.pieces = SentencePieceProcessor(model_file=pieces_path)
-        self.piece_bytes = piece_bytes(self.pieces)
-        if any(b" " in piece.lstrip(b" ") for piece in self.piece_bytes):
+        pieces = piece_bytes(self.pieces)
+        if any(b" " in piece.lstrip(b" ") for piece in pieces):
             raise ValueError("pieces that reach across words are not supported")
-        self.known: dict[str, tuple] = {}
-
-    def _align(self, word: str, letters, pieces) -> tuple[int, int, int, str, list[int]] | None:
-        """Tokens on both sides, groups, their text and the links of one word; None if bytes were changed."""
-        content = word.encode()
-        a, b = letters.ids, [piece.id for piece in pieces.pieces]
-        tokens_a, tokens_b = [self.letter_bytes[i] for i in a], [self.piece_bytes[i] for i in b]
-        if b"".join(tokens_a) != content or b"".join(tokens_b) != content:
-            return None
-        spans = letters.offsets
-        if len(content) > len(word):
-            at = [0]
-            for character in word:
-                at.append(at[-1] + len(character.encode()))
-            spans = [(at[begin], at[end]) for begin, end in spans]
-        ends_a = token_ends(spans, tokens_a)
-        # The second tokenizer adds the first space itself, so its spans start after it.
-        ends_b = token_ends([(p.begin + 1 if n else 0, p.end + 1) for n, p in enumerate(pieces.pieces)], tokens_b)
-        groups, links = [], []
-        i = j = first_a = first_b = 0
-        while i < len(a):
-            links.append(a[i] * len(self.piece_bytes) + b[j])
-            end_a, end_b = ends_a[i], ends_b[j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                groups.append(",".join(map(str, a[first_a:i])) + "|" + ",".join(map(str, b[first_b:j])))
-                first_a, first_b = i, j
-        return len(a), len(b), len(groups), ";".join(groups), links
-
-    def words(self, words: list[str]) -> list[tuple | None]:
+        self.piece_tokens = pa.array(pieces, pa.large_binary())
+        # An id as text with what comes after it: more of its side, the other side, or the next group.
+        sides = [(len(self.letter_tokens), ",|"), (len(self.piece_tokens), ",;")]
+        names = [f"{number}{after}" for count, marks in sides for after in marks for number in range(count)]
+        self.names = pa.array(names, pa.large_string())
+        self.known: dict[str, int] = {}
+        self.remembered = Alignments(np.zeros((0, 4), np.int64), np.zeros(0, np.int64), pa.array([], pa.large_string()))
+
+    def align(self, words: list[str]) -> Alignments:
         """The alignment of each word; all words start with a space."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [word for word in words if word not in self.known]
-        letters = self.letters.encode_batch(new, add_special_tokens=False)
-        pieces = self.pieces.encode([word[1:] for word in new], return_type="proto", num_threads=1)
-        self.known.update(zip(new, map(self._align, new, letters, pieces)))
-        return [self.known[word] for word in words]
+        data, bounds = text_bytes(pa.array(words, pa.large_string()))
+        found = self.letters.encode_batch(words, add_special_tokens=False)
+        a = Side([each.ids for each in found], [each.offsets for each in found], 0, self.letter_tokens)
+        # The second tokenizer adds the first space itself, so its spans start after it.
+        found = self.pieces.encode([word[1:] for word in words], return_type="offset_mapping", num_threads=1)
+        b = Side([each["ids"] for each in found], [each["offsets"] for each in found], 1, self.piece_tokens)
+
+        kept = a.keeps_bytes(data, bounds) & b.keeps_bytes(data, bounds)
+        if not kept.all():
+            a.only(kept)
+            b.only(kept)
+            data, bounds = data[np.repeat(kept, np.diff(bounds))], _edges(np.diff(bounds) * kept)
+        letters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        firsts = np.searchsorted(letters, bounds[:-1])
+        ends_a, ends_b = a.ends(letters, firsts), b.ends(letters, firsts)
+
+        cuts = np.union1d(ends_a, ends_b)  # every link ends where one of its tokens does
+        at_a, at_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+        links = a.ids[at_a] * len(self.piece_tokens) + b.ids[at_b]
+        both = cuts[(ends_a[at_a] == cuts) & (ends_b[at_b] == cuts)]
+        of_words = [np.diff(np.searchsorted(each, bounds, side="right")) for each in (both, cuts)]
+        sizes = np.stack([np.diff(a.edges), np.diff(b.edges), *of_words], axis=1)
+        sizes[~kept] = -1
+
+        group_a, group_b = np.searchsorted(both, ends_a), np.searchsorted(both, ends_b)
+        last_a, last_b = (each == both[group] for each, group in ((ends_a, group_a), (ends_b, group_b)))
+        count_a, count_b = len(self.letter_tokens), len(self.piece_tokens)
+        names = np.concatenate((a.ids + last_a * count_a, b.ids + last_b * count_b + 2 * count_a))
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        text, places = text_bytes(self.names.take(pa.array(names[order])))
+        offsets = np.ascontiguousarray(places[a.edges + b.edges])
+        groups = pa.Array.from_buffers(pa.large_string(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+        return Alignments(sizes, links, groups)
+
+    def words(self, words: list[str]) -> tuple[Alignments, np.ndarray]:
+        """Alignments that include all words, and where each word's is."""
+        places = np.fromiter((self.known.get(word, -1) for word in words), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        if not len(new):
+            return self.remembered, places
+        missing = [words[n] for n in new]
+        places[new] = len(self.remembered.sizes) + np.arange(len(new))
+        found = self.remembered + self.align(missing)
+        if len(self.known) < REMEMBERED:
+            self.known.update(zip(missing, places[new].tolist()))
+            self.remembered = found
+        return found, places
 
     def texts(self, texts: pa.Array) -> pa.StructArray:
         """The alignment of each text; NULL, empty and changed ones have no tokens."""
-        texts = texts.cast(pa.large_string())
-        spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), texts, pa.scalar(" ", pa.large_string()))
-        data, bounds = text_bytes(pc.if_else(pc.equal(pc.binary_length(texts), 0), pa.scalar("", pa.large_string()), spaced))
+        texts, nothing, space = texts.cast(pa.large_string()), *(pa.scalar(each, pa.large_string()) for each in ("", " "))
+        spaced = pc.if_else(pc.equal(pc.binary_length(texts), 0), nothing, pc.binary_join_element_wise(nothing, texts, space))
+        data, bounds = text_bytes(spaced)
         starts = word_starts(data, bounds)
-        count, total = len(texts), len(self.letter_bytes) * len(self.piece_bytes)
-        found = distinct_words(data, starts)
-        aligned = self.words(found.dictionary.to_pylist())
-        places = found.indices.to_numpy()
-        edges = np.searchsorted(starts, bounds)
+        count, total = len(texts), len(self.letter_tokens) * len(self.piece_tokens)
+        distinct = distinct_words(data, starts)
+        found, places = self.words(distinct.dictionary.to_pylist())
+        places, edges = places[distinct.indices.to_numpy()], np.searchsorted(starts, bounds)
         document = np.repeat(np.arange(count), np.diff(edges))
         changed = np.zeros(count, bool)
-        changed[document[np.array([each is None for each in aligned], bool)[places]]] = True
+        changed[document[found.sizes[places, 0] < 0]] = True
         document, places = document[~changed[document]], places[~changed[document]]
         edges = np.searchsorted(document, np.arange(count + 1))
 
-        filled = [each or (0, 0, 0, "", []) for each in aligned]
-        sizes = np.array([each[:3] + (len(each[4]),) for each in filled], np.int64).reshape(-1, 4)
-        sums = np.diff(np.concatenate((np.zeros((1, 4), np.int64), np.cumsum(sizes[places], axis=0)))[edges], axis=0)
-        names = [each[3] for each in filled]
-        groups = [";".join([names[n] for n in places[a:b].tolist()]) for a, b in zip(edges[:-1], edges[1:])]
+        sums = np.diff(np.concatenate((np.zeros((1, 4), np.int64), np.cumsum(found.sizes[places], axis=0)))[edges], axis=0)
+        text, cuts = text_bytes(found.groups.take(pa.array(places)))
+        content, cuts = text.tobytes().decode("ascii"), cuts[edges].tolist()
+        groups = [content[a : max(a, b - 1)] for a, b in zip(cuts[:-1], cuts[1:])]  # without the last ';'
 
-        links = np.array([link for each in filled for link in each[4]], np.int64)
-        begins, lengths = np.cumsum(sizes[:, 3]) - sizes[:, 3], sizes[places, 3]
-        order = np.repeat(begins[places] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        pairs, times = np.unique(np.repeat(document, lengths) * total + links[order], return_counts=True)
+        lengths = np.maximum(found.sizes[:, 3], 0)
+        links = found.links[_expand((np.cumsum(lengths) - lengths)[places], lengths[places])]
+        pairs, times = np.unique(np.repeat(document, lengths[places]) * total + links, return_counts=True)
         offsets = np.searchsorted(pairs, np.arange(count + 1) * total).astype(np.int32)
         columns = [pa.array(sums[:, n]) for n in range(4)] + [
             pa.array(groups, pa.string()),
