@@ -8,6 +8,7 @@ partitions when the field is a partition column.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 
 from cellweave.functions.text import quote_name, utc_instant
 
+#: A date or timestamp value names a whole day at least: '2026' alone is not one.
+_DAY = re.compile(r"\s*\d{4}-\d{2}-\d{2}")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -40,6 +43,8 @@ def _typed_literal(rows: DataFrame, value: str, ftype: T.DataType) -> Column:
     """The increment value as a literal of ``ftype``, checked on the Spark driver."""
     if isinstance(ftype, T.StringType):
         return F.lit(value)
+    if isinstance(ftype, T.TimestampType | T.TimestampNTZType | T.DateType) and not _DAY.match(value):
+        raise ValueError(f"increment value {value!r} does not start with a day as yyyy-MM-dd")
     if isinstance(ftype, T.TimestampType):
         micros = rows.sparkSession.range(1).select(F.unix_micros(utc_instant(F.lit(value)))).first()[0]
         if micros is None:

@@ -98,6 +98,8 @@ PART_COLUMNS = [
     ("p_partkey", "bigint"), ("p_name", "string"), ("p_brand", "string"), ("p_type", "string"),
     ("p_size", "int"), ("p_retailprice", "double"),
 ]
+REGION_COLUMNS = [("r_regionkey", "int"), ("r_name", "string")]
+NATION_COLUMNS = [("n_nationkey", "int"), ("n_name", "string"), ("n_regionkey", "int")]
 SUPPLIER_COLUMNS = [("s_suppkey", "bigint"), ("s_name", "string"), ("s_nationkey", "int"), ("s_acctbal", "double")]
 DOCUMENTS_COLUMNS = [
     ("doc_id", "bigint"), ("text", "string"), ("lang", "string"), ("source", "string"), ("n_chars", "bigint"),

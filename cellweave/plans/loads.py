@@ -19,7 +19,11 @@ from __future__ import annotations
 import dataclasses
 import time
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +57,7 @@ from cellweave.sinks.table import (
     staging_dir,
     table_root,
 )
-from cellweave.sources.tables import scan_sql
+from cellweave.sources.tables import input_bytes, scan_sql
 from cellweave.spec import LoadSpec
 
 
@@ -147,15 +151,41 @@ def load_plan(rows: DataFrame, spec: LoadSpec) -> tuple[DataFrame, Observation]:
     return sort_cells(stored, ranged=True), obs
 
 
+FIRST_RANGES = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+#: More key ranges than this cost more in shuffle blocks than they gain.
+MOST_RANGES = 100_000
+
+
+@contextmanager
+def planned_ranges(spark: SparkSession, rows: DataFrame, spec: LoadSpec) -> Iterator[None]:
+    """Within this block, range exchanges start with as many key ranges as the input's size asks for.
+
+    Adaptive execution then merges neighbouring ranges up to its advisory size, so a small
+    increment of a large source still gives few files.  A number that the session sets itself stays.
+    """
+    size = input_bytes(rows) if spec.num_files is None and spark.conf.get(FIRST_RANGES, None) is None else None
+    wanted = min(-(-(size or 0) // spec.range_bytes), MOST_RANGES)
+    if wanted <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        yield
+        return
+    spark.conf.set(FIRST_RANGES, str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.unset(FIRST_RANGES)
+
+
 def stage_and_attach(
     spark: SparkSession,
     ordered: DataFrame,
     spec: LoadSpec,
-    qualified: str,
     journal: str | None = None,
     spec_id: int = 0,
 ) -> str:
-    """Write the load's files into a new attempt folder, then attach them; journal each step."""
+    """Write the load's files into a new attempt folder, then attach them; journal each step.
+
+    The target is created just before the attach, so a load that fails leaves no table behind.
+    """
     home = staging_dir(spec.base_dir, spec.namespace, spec.table, spec.load_id)
 
     def log(status: str, where: str, message: str | None = None) -> None:
@@ -166,6 +196,7 @@ def stage_and_attach(
     try:
         path = sink_sorted_files(ordered, new_attempt_dir(spec.base_dir, spec.namespace, spec.table, spec.load_id))
         log("staged", path)
+        qualified = create_target_table(spark, spec.base_dir, spec.namespace, spec.table)
         attach_files(spark, qualified, spec.load_id, path)
     except Exception as exc:
         log("failed", home, str(exc) or type(exc).__name__)
@@ -196,12 +227,13 @@ def run_load(
         spec = dataclasses.replace(spec, ts=int(time.time() * 1000))
     if rows is None:
         rows = source_rows(spark, spec)
-    qualified = create_target_table(spark, spec.base_dir, spec.namespace, spec.table)
+    qualified = spec.qualified_table
     path = None
     counts = {}
     if not is_attached(spark, qualified, spec.load_id):
         ordered, obs = load_plan(rows, spec)
-        path = stage_and_attach(spark, ordered, spec, qualified, journal, spec_id)
+        with planned_ranges(spark, rows, spec):
+            path = stage_and_attach(spark, ordered, spec, journal, spec_id)
         counts = obs.get
     converted = None
     if counts:
@@ -221,6 +253,45 @@ def run_load(
     )
 
 
+def run_cell_load(spark: SparkSession, cells: DataFrame, spec: LoadSpec, journal: str | None = None) -> LoadResult:
+    """Store ready cells ``(rowkey, family, qualifier, ts, value)``, as text or bytes, as load ``spec.load_id``.
+
+    For loads whose cells don't come one by one from source rows; of the spec only the target, load id
+    and number of files count.  Files split at any cell, not only between rows, so
+    one row that holds a large part of all cells is spread over several files.
+    """
+    dataclasses.replace(spec, source="cells", row_key="rowkey").validate()
+    path = None
+    if not is_attached(spark, spec.qualified_table, spec.load_id):
+        order = "rowkey", "family", "qualifier"
+        stored = cells_to_bytes(cells)
+        ranged = stored.repartitionByRange(*([spec.num_files] if spec.num_files else []), *order)
+        spec = dataclasses.replace(spec, ts=spec.ts or int(time.time() * 1000))
+        with planned_ranges(spark, cells, spec):
+            path = stage_and_attach(spark, sort_cells(ranged, ranged=True), spec, journal)
+    stored = spark.table(spec.qualified_table).where(F.col("load_id") == F.lit(int(spec.load_id)))
+    return LoadResult(spec.qualified_table, spec.load_id, path, rows=None, bad_keys=None, cells=stored)
+
+
+def run_loads(
+    spark: SparkSession, loads: Iterable[Callable[[], LoadResult]], at_once: int = 4
+) -> Iterator[LoadResult | Exception]:
+    """Run many loads, ``at_once`` at a time; yields each result, or the error that ended it, in their order.
+
+    Several loads in one application keep executors busy while one of them writes its last
+    files.  A failed load does not stop the others.  Every load needs a load id of its own.
+    """
+
+    def attempt(load: Callable[[], LoadResult]) -> LoadResult | Exception:
+        try:
+            return load()
+        except Exception as error:
+            return error
+
+    with ThreadPoolExecutor(at_once) as pool:
+        yield from pool.map(inheritable_thread_target(spark)(attempt), loads)
+
+
 def bad_key_reason(keyed: DataFrame, spec: LoadSpec):
     """Why a keyed row cannot be loaded, or NULL when its key is usable."""
     if spec.key_kind == "hex":

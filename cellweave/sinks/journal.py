@@ -11,6 +11,7 @@ that must be staged again.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,10 @@ JOURNAL_SCHEMA = (
 )
 
 
+#: Two writes into one folder at once would remove each other's unfinished files.
+_writing = threading.Lock()
+
+
 def log_event(
     spark: SparkSession,
     journal: str,
@@ -38,7 +43,9 @@ def log_event(
         spec.incr_field, spec.incr_value, spec.ts, staging_path, status,
         dt.datetime.now(dt.timezone.utc), message,
     )
-    spark.createDataFrame([row], JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(journal)
+    event = spark.createDataFrame([row], JOURNAL_SCHEMA).coalesce(1)
+    with _writing:
+        event.write.mode("append").parquet(journal)
 
 
 def read_journal(spark: SparkSession, journal: str) -> DataFrame:

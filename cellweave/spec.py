@@ -36,8 +36,10 @@ class LoadSpec:
     * ``family``, ``ts``: the family and version stamped on every cell.
     * ``load_id``: increasing number of this load; a load that is already
       attached is never written again.
-    * ``num_files``: number of key ranges (files) to write; ``None`` lets Spark
-      pick from ``spark.sql.shuffle.partitions`` and adaptive execution.
+    * ``num_files``: number of key ranges (files) to write; ``None`` lets their number
+      follow the data.
+    * ``range_bytes``: with ``num_files`` unset, one key range is planned for so much input
+      (at least ``spark.sql.shuffle.partitions``); adaptive execution merges small ones.
     * ``on_null``: ``empty`` stores NULL as an empty value, ``error`` fails.
     * ``on_bad_key``: ``drop`` removes rows whose key is NULL or empty,
       ``error`` fails, ``quarantine`` writes them to a side table and loads the rest.
@@ -57,6 +59,7 @@ class LoadSpec:
     ts: int | None = None
     load_id: int = 1
     num_files: int | None = None
+    range_bytes: int = 256 << 20
     on_null: str = "empty"
     on_bad_key: str = "drop"
     base_dir: str | None = None
@@ -94,4 +97,6 @@ class LoadSpec:
             raise ValueError(f"on_bad_key must be 'drop', 'error' or 'quarantine', not {self.on_bad_key!r}")
         if self.num_files is not None and self.num_files < 1:
             raise ValueError("num_files must be positive")
+        if self.range_bytes < 1:
+            raise ValueError("range_bytes must be positive")
         return self

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 
 TABLES = [
     "share_history", "sparse_rows", "cell_store", "load_journal", "load_requests", "channel_ref",
-    "orders", "lineitem", "events", "customer", "documents", "nation", "part", "supplier",
+    "orders", "lineitem", "events", "customer", "documents", "nation", "part", "supplier", "region",
 ]
 
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from cellweave.plans import requests
+from cellweave.spec import LoadSpec
 from tests.oracle import assert_same, duckdb_rows
 
 
@@ -46,24 +47,59 @@ def test_validation_rules_in_order(spark):
 
 
 def test_batch_runs_valid_requests_in_order(spark, sf001):
-    result = {r["spec_id"]: r for r in requests.load_request_batch_run(spark, sf001).collect()}
+    run = requests.load_request_batch_run(spark, sf001)
+    assert run.columns == ["spec_id", "outcome", "load_id", "rows"]
+    result = {r["spec_id"]: r for r in run.collect()}
     order = [r[0] for r in duckdb_rows(sf001, "SELECT spec_id FROM load_requests ORDER BY requested_at, spec_id")]
     valid = {r[0]: r[1] for r in duckdb_rows(sf001, requests.LOAD_REQUEST_VALIDATION_SQL)}
     ran = [s for s in order if valid[s]]
     assert [result[s]["load_id"] for s in ran] == list(range(1, len(ran) + 1))
-    for s, r in result.items():
-        assert r["status"] == ("rejected" if not valid[s] else r["status"])
-        assert r["status"] in (("rejected",) if not valid[s] else ("attached", "failed"))
+    assert {tuple(result[s])[1:] for s in order if not valid[s]} == {("rejected", None, None)}
     spec = {r[0]: r for r in duckdb_rows(sf001, "SELECT spec_id, source, mode, incr_field, incr_value FROM load_requests")}
     for s in ran:
         _, source, mode, field, value = spec[s]
-        if re.fullmatch(r"([a-z]+\.)?share_history", source.lower()):
-            assert result[s]["status"] == "attached", result[s]["message"]
-        if result[s]["status"] != "attached":
+        if not re.fullmatch(r"([a-z]+\.)?share_history", source.lower()):
+            assert result[s]["outcome"] == "failed" and result[s]["rows"] is None
             continue
         where = f"WHERE {field} = {value.strip()}" if mode == "incr" else ""
         n = duckdb_rows(sf001, f"SELECT count(*) FROM share_history {where}")[0][0]
-        assert source.lower().endswith("share_history") and result[s]["rows"] == n
+        assert tuple(result[s])[1:] == ("attached", result[s]["load_id"], n)
+
+
+@pytest.mark.parametrize(
+    "change, rows",
+    [
+        (dict(source="TPCH_small"), 5),
+        (dict(source="(SELECT * FROM tpch_small WHERE n > 1) s"), 3),
+        (dict(source="tpch_small WHERE n = 2"), None),
+        (dict(source="tpch_small s, tpch_small t"), None),
+        (dict(source="(SELECT * FROM tpch_small) s WHERE n = 2"), None),
+        (dict(source="(SELECT * FROM tpch_small) s, (SELECT 1) t"), None),
+        (dict(source="no_such_table"), None),
+        (dict(row_key="missing"), None),
+        (dict(mode="incr", incr_field="N", incr_value=" 2 "), 1),
+        (dict(mode="incr", incr_field="n", incr_value="two"), None),
+        (dict(mode="incr", incr_field="n + 1", incr_value="2"), None),
+        (dict(mode="incr", incr_field="at", incr_value="2026"), None),
+        (dict(mode="incr", incr_field="at", incr_value=" 2026-01-02 "), 1),
+        (dict(mode="incr", incr_field="name", incr_value="x' OR '1'='1"), 0),
+    ],
+)
+def test_one_request(spark, tmp_path, change, rows):
+    """Requests made up for the test: each attaches its rows, or fails and leaves no table."""
+    spark.sql(
+        "SELECT id AS n, 'name' AS name, CASE WHEN id = 2 THEN '' ELSE 'k' END AS part, "
+        "timestamp_seconds(1767225600 + id * 43200) AS at FROM range(5)"
+    ).createOrReplaceTempView("tpch_small")
+    fields = dict(source="tpch_small", namespace="request_ns", table=f"cells_{abs(hash(str(change)))}", row_key="n",
+                  base_dir=str(tmp_path)) | change
+    spec = LoadSpec(**fields)
+    if rows is None:
+        with pytest.raises(Exception):
+            requests.run_request(spark, spec, 1)
+        assert not spark.catalog.tableExists(spec.qualified_table)
+    else:
+        assert requests.run_request(spark, spec, 1).rows == rows
 
 
 def test_batch_run_is_journalled(spark, sf001):
@@ -75,7 +111,7 @@ def test_batch_run_is_journalled(spark, sf001):
     from cellweave.sinks.journal import read_journal
 
     result = requests.load_request_batch_run(spark, sf001).collect()
-    attached = {r["load_id"]: r["spec_id"] for r in result if r["status"] == "attached"}
+    attached = {r["load_id"]: r["spec_id"] for r in result if r["outcome"] == "attached"}
     journals = sorted(glob.glob(os.path.join(shared_dir(spark).replace("file:", ""), "load_request_batch_run-*", "journal")),
                       key=os.path.getmtime)
     plan = recovery_plan(read_journal(spark, journals[-1])).collect()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellweave.plans import steps
+from cellweave.sources.tables import read_parquet_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -130,6 +131,8 @@ def test_increment_filters_reach_the_scan(spark, sf001):
     assert "GreaterThan(l_shipdate," in since
 
 
-def test_keyed_rows_read_only_the_columns_they_keep(spark, sf001):
-    plan = steps.share_channel_keyed_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<share_id:bigint,user_id:bigint,channel:string,dt:int>" in plan
+def test_keyed_rows_keep_every_column_and_read_only_those_chosen(spark, sf001):
+    keyed = steps.share_channel_keyed_rows(spark, sf001)
+    assert keyed.columns == ["rowkey", *read_parquet_table(spark, sf001, "share_history").columns]
+    plan = keyed.select("rowkey", "dt")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<channel:string,dt:int>" in plan
