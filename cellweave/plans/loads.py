@@ -194,7 +194,8 @@ def stage_and_attach(
 
     log("started", home)
     try:
-        path = sink_sorted_files(ordered, new_attempt_dir(spec.base_dir, spec.namespace, spec.table, spec.load_id))
+        attempt = new_attempt_dir(spec.base_dir, spec.namespace, spec.table, spec.load_id)
+        path = sink_sorted_files(ordered, attempt, spec.key_filters)
         log("staged", path)
         qualified = create_target_table(spark, spec.base_dir, spec.namespace, spec.table)
         attach_files(spark, qualified, spec.load_id, path)

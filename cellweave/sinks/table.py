@@ -46,16 +46,22 @@ def new_attempt_dir(base_dir: str, namespace: str, table: str, load_id: int) ->
     return f"{staging_dir(base_dir, namespace, table, load_id)}/attempt-{uuid.uuid4().hex[:12]}"
 
 
-def sink_sorted_files(sorted_cells: DataFrame, path: str) -> str:
+#: Parquet's own Bloom filters on row keys, of a size that fits the keys of each row group.
+KEY_FILTERS = {"parquet.bloom.filter.enabled#rowkey": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def sink_sorted_files(sorted_cells: DataFrame, path: str, key_filters: bool = False) -> str:
     """Write already key-ordered stored cells to ``path`` as Snappy Parquet; return it.
 
     Each partition becomes one file, so files keep the partitions' disjoint key
-    ranges and their internal order.  ``path`` must be new.
+    ranges and their internal order.  ``path`` must be new.  With ``key_filters`` reads of single row keys
+    skip row groups without the key even where key ranges overlap, as they do between loads.
     """
     (
         sorted_cells.select(*[c for c in STORED_COLUMNS if c != "load_id"])
         .write.mode("errorifexists")
         .option("compression", "snappy")
+        .options(**(KEY_FILTERS if key_filters else {}))
         .parquet(path)
     )
     return path

@@ -40,6 +40,7 @@ class LoadSpec:
       follow the data.
     * ``range_bytes``: with ``num_files`` unset, one key range is planned for so much input
       (at least ``spark.sql.shuffle.partitions``); adaptive execution merges small ones.
+    * ``key_filters``: write Bloom filters on row keys, for targets that are often read by single keys.
     * ``on_null``: ``empty`` stores NULL as an empty value, ``error`` fails.
     * ``on_bad_key``: ``drop`` removes rows whose key is NULL or empty,
       ``error`` fails, ``quarantine`` writes them to a side table and loads the rest.
@@ -60,6 +61,7 @@ class LoadSpec:
     load_id: int = 1
     num_files: int | None = None
     range_bytes: int = 256 << 20
+    key_filters: bool = False
     on_null: str = "empty"
     on_bad_key: str = "drop"
     base_dir: str | None = None

@@ -224,8 +224,8 @@ def test_upsert_merges_each_load_once(spark, odd_dir):
 
     base = tempfile.mkdtemp(prefix="upsert-")
     stored = read_cell_table(spark, odd_dir)
-    assert maintenance.merge_load(spark, stored, 1, namespace, "cur", base, 4) is True
-    assert maintenance.merge_load(spark, stored, 1, namespace, "cur", base, 4) is False
+    assert maintenance.merge_load(spark, stored, 1, namespace, "cur", base) is True
+    assert maintenance.merge_load(spark, stored, 1, namespace, "cur", base) is False
     assert maintenance.last_merged_load(spark, f"`{namespace}`.`cur`") == 1
 
 

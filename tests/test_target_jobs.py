@@ -6,11 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellweave.operators.current import read_cells_as_of, read_latest_cells
-from cellweave.plans import cell_history, changes, migration, value_index, wide_rows
+from cellweave.plans import (
+    bounded_files,
+    cell_history,
+    changes,
+    maintenance,
+    migration,
+    point_reads,
+    value_index,
+    wide_rows,
+)
 from cellweave.plans.loads import run_cell_load, run_load, run_loads
+from cellweave.sinks.table import sink_sorted_files
 from cellweave.sources.tables import read_cell_table
 from cellweave.spec import LoadSpec
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duckdb_rows
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
@@ -112,3 +122,72 @@ def test_failed_loads_leave_no_table_and_stop_no_other(spark, tmp_path):
     assert [isinstance(each, Exception) for each in done] == [False, True, False, False, False]
     assert [spark.catalog.tableExists(f"many_ns.cells_{n}") for n in range(5)] == [True, False, True, True, True]
     assert [each.rows for n, each in enumerate(done) if n != 1] == [3] * 4
+
+
+def test_current_table_grows_by_small_parts(spark, tmp_path):
+    loads = spark.range(4_000).select(
+        F.format_string("%03d", F.col("id") % 500).cast("binary").alias("rowkey"), F.lit("c").alias("family"),
+        F.lit("q").alias("qualifier"), (F.col("id") % 7).alias("ts"), F.col("id").cast("string").cast("binary").alias("value"),
+        (F.col("id") % 10 + 1).alias("load_id"),
+    )
+    spark.sql("CREATE DATABASE IF NOT EXISTS parts_ns")
+    levels = []
+    for load_id in range(1, 11):
+        assert maintenance.merge_load(spark, loads, load_id, "parts_ns", "now", str(tmp_path), fanout=3)
+        levels.append([part.split("-")[0] for part in maintenance.current_parts(spark, "parts_ns.now")])
+    assert levels[:4] == [["0"], ["0", "0"], ["1"], ["1", "0"]] and levels[8:] == [["2"], ["2", "0"]]
+    assert not maintenance.merge_load(spark, loads, 10, "parts_ns", "now", str(tmp_path), fanout=3)
+    now, expected = spark.table("parts_ns.now"), read_latest_cells(loads)
+    assert now.count() == 500 and now.select(*expected.columns).exceptAll(expected).isEmpty()
+
+
+def rows_scanned(df) -> int:
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_point_reads_skip_row_groups(spark, tmp_path):
+    # Every file spans nearly all keys, so only the filters tell which file holds one.
+    cells = spark.range(200_000).repartition(10, "id").select(
+        F.sha2(F.col("id").cast("string"), 256).cast("binary").alias("rowkey"), F.lit("c").alias("family"),
+        F.lit("q").alias("qualifier"), F.lit(1).cast("bigint").alias("ts"), F.lit(b"v").alias("value"),
+    )
+    key = cells.first()["rowkey"]
+    scanned = []
+    for filters in (False, True):
+        path = sink_sorted_files(cells, str(tmp_path / str(filters)), filters)
+        stored = spark.read.parquet(path).where(point_reads.any_of(F.col("rowkey"), [key, bytearray(b"none")]))
+        scanned.append(rows_scanned(stored))
+        assert stored.count() == 1
+    assert scanned[1] <= scanned[0] / 5
+
+
+@pytest.mark.parametrize("most", [0, 500])
+def test_rows_by_key(spark, sf0001, monkeypatch, most):
+    monkeypatch.setattr(point_reads, "MOST_IN_SCAN", most)
+    stored = read_cell_table(spark, sf0001)
+    some = [bytes(r[0]) for r in stored.select("rowkey").distinct().orderBy("rowkey").limit(5).collect()]
+    keys = spark.createDataFrame([(key + end,) for key in some for end in (b"", b"\x00")] + [(some[0],), (None,)], "rowkey BINARY")
+    found = point_reads.look_up_rows(stored, keys).collect()
+    assert {bytes(r["rowkey"]) for r in found if not r["found"]} == {key + b"\x00" for key in some}
+    current = read_latest_cells(stored).where(F.col("rowkey").isin([bytearray(key) for key in some])).collect()
+    assert {(bytes(r["rowkey"]), r["family"], r["qualifier"], r["ts"], bytes(r["value"])) for r in found if r["found"]} == {
+        (bytes(r["rowkey"]), r["family"], r["qualifier"], r["ts"], bytes(r["value"])) for r in current
+    }
+
+
+@pytest.mark.parametrize("which", ["sf0001", "sf001", "odd_dir"])
+def test_files_keep_their_size(spark, request, which):
+    folder = request.getfixturevalue(which)
+    files = bounded_files.size_bounded_cell_files(spark, folder).orderBy("file_no").collect()
+    sizes = "strlen(CAST(user_id AS VARCHAR)) + strlen(CAST(share_id AS VARCHAR)) + strlen(coalesce(name, ''))"
+    rows, total = duckdb_rows(folder, f"SELECT count(*), sum({sizes}) FROM share_history")[0]
+    by_key = dict(duckdb_rows(folder, f"SELECT CAST(user_id AS VARCHAR), sum({sizes}) FROM share_history GROUP BY 1"))
+    assert [f["file_no"] for f in files] == list(range(len(files))) and len(files) <= 256
+    assert (sum(f["cells"] for f in files), sum(f["bytes"] for f in files)) == (rows, total)
+    assert all(f["bytes"] * 64 <= 2 * total or f["cells"] == 1 for f in files)
+    for one, following in zip(files, files[1:]):
+        assert one["last_rowkey"] <= following["first_rowkey"]
+        assert one["last_rowkey"] < following["first_rowkey"] or by_key[one["last_rowkey"]] * 64 > total
