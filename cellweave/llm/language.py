@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellweave.llm.text import mix, slices, sums_by_document, text_bytes
+from cellweave.llm.text import mix, slices, spaced_bytes, sums_by_document, whole_grams
 from cellweave.llm.training import fold, in_sample
 from cellweave.sources.tables import read_parquet_table
 
@@ -52,14 +52,14 @@ def frequent_grams(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, langs = batch.column(0), batch.column(1).dictionary_encode()
-            data, bounds = text_bytes(texts)
+            data, bounds = spaced_bytes(texts)
             owner = langs.indices.to_numpy(zero_copy_only=False)
             for first, last in slices(bounds):
-                part = data[bounds[first] : bounds[last]]
-                begins = np.repeat(owner[first:last], np.diff(bounds[first : last + 1]))
+                part, edges = data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first]
+                begins = np.repeat(owner[first:last], np.diff(edges))
                 codes = _grams(part)
                 keys = (begins[: len(codes)].astype(np.int64) << 32) | codes
-                keys, counts = np.unique(keys, return_counts=True)
+                keys, counts = np.unique(keys[whole_grams(edges, GRAM)], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [langs.dictionary.take(pa.array(keys >> 32)), pa.array(keys & 0xFFFFFFFF), pa.array(counts)],
                     ["lang", "gram", "count"],
@@ -91,7 +91,9 @@ class LanguageFilter:
         for at in _slots(codes):
             found = self.slots[:, at]
             masks = found if masks is None else masks & found
-        count = np.maximum(np.diff(np.minimum(bounds, len(codes))), 1)
+        whole = whole_grams(bounds, GRAM)
+        masks = masks * whole
+        count = np.maximum(sums_by_document(whole, bounds), 1)
         out = np.zeros((len(self.languages), len(bounds) - 1))
         for number in range(len(self.languages)):
             chance = float(self._bit(self.slots, number).mean()) ** HASHES
@@ -103,7 +105,7 @@ class LanguageFilter:
 def learn_languages(docs: DataFrame, learn: Column) -> LanguageFilter:
     """A filter learned from about ``TRAINING_DOCUMENTS`` documents of each language where ``learn`` holds."""
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & learn)
-    sizes = known.groupBy("lang").count()
+    sizes = F.broadcast(known.groupBy("lang").count())  # one row for each language
     sample = known.join(sizes, "lang").where(in_sample(TRAINING_DOCUMENTS, F.col("count"), "doc_id"))
     grams: dict[str, list[int]] = {}
     for lang, gram in frequent_grams(sample).collect():
@@ -114,14 +116,15 @@ def learn_languages(docs: DataFrame, learn: Column) -> LanguageFilter:
 def predict_language(text: Column, languages: LanguageFilter) -> Column:
     """``struct<lang, score>``: the language with the largest share, and its part of all shares.
 
-    Texts that are NULL or have no letter are ``und`` with score 0.  Ties go to the first name.
+    Texts that are NULL or have no letter are ``und`` with score 0.  Ties go to the first name, as do
+    texts without a known n-gram, with score 0.
     """
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*languages.languages, UNKNOWN], dtype=object)
         for texts in batches:
-            data, bounds = text_bytes(texts)
+            data, bounds = spaced_bytes(texts)
             best, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
             for first, last in slices(bounds):
                 part = bounds[first : last + 1]

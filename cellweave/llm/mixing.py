@@ -236,24 +236,37 @@ def saved_draws(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sizes, spark.read.parquet(f"{folder}/draws")
 
 
+def deal_draws(placed: DataFrame, draws: DataFrame) -> DataFrame:
+    """Add ``shards`` to documents with ``source, place``: the shard that each of their draws is dealt to.
+
+    The splitting tree gives every shard its share of a source's draws; the draws come in blocks in a random
+    order, and each shard takes the next ones.  A document that the mix leaves out has no shards.
+    Also adds the columns of ``draws``, with the source as ``of_source``.
+    """
+    folder = run_dir(placed.sparkSession, "mix-plan")
+    draws.join(shard_quotas(draws), "number").withColumnRenamed("source", "of_source").write.parquet(folder)
+    plan = placed.sparkSession.read.parquet(folder)
+
+    def shard(copy: Column) -> Column:
+        draw = (copy - 1) * BLOCKS + _block()
+        return F.least(F.size(F.filter("ends", lambda end: end <= draw)), F.size("ends") - 1)
+
+    copies = F.when(_times() > 0, F.sequence(F.lit(1), _times().cast("int"))).otherwise(F.array().cast("array<int>"))
+    dealt = placed.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
+    return dealt.withColumn("shards", F.transform(copies, shard))
+
+
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed documents with their own columns, in shard order and shuffled within each shard.
 
     A document taken twice gives two rows.  Reruns over the same rows give the same mix.
     """
-    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "mix-plan")
     _, draws = saved_draws(docs)
-    draws.join(shard_quotas(draws), "number").write.parquet(folder)
-    plan = spark.read.parquet(folder)
     own = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("doc")
-    placed = docs.select(own, F.col("source").alias("_source"), _place(docs).alias("place"))
-    taken = placed.join(plan, F.col("_source").eqNullSafe(F.col("source"))).where(_times() > 0)
-    copies = taken.select("doc", "place", "ends", F.explode(F.sequence(F.lit(1), _times().cast("int"))).alias("copy"))
-    draw = (F.col("copy") - 1) * BLOCKS + _block()
-    shard = F.least(F.size(F.filter("ends", lambda end: end <= draw)), F.size("ends") - 1)
-    order = F.xxhash64("place", "copy")
+    dealt = deal_draws(docs.select(own, "source", _place(docs).alias("place")), draws)
+    copies = dealt.select("doc", "place", F.posexplode("shards").alias("copy", "shard"))
     return (
-        copies.select("doc", shard.alias("shard"), order.alias("order"))
+        copies.select("doc", "shard", F.xxhash64("place", F.col("copy") + 1).alias("order"))
         .repartitionByRange("shard", "order")
         .sortWithinPartitions("shard", "order")
         .select("doc.*")
@@ -261,11 +274,11 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 
 
 def mixed_document_words(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, the words that the mix takes of it, beside its size and its source's target."""
+    """For every document, the words that the mix takes of it, beside its size and its source's target.
+
+    What a document gives follows from its dealt draws.
+    """
     docs = read_parquet_table(spark, folder, "documents").select("doc_id", "source", "text")
-    sizes, draws = saved_draws(docs)
-    plan = draws.withColumnRenamed("source", "of_source")
-    return sizes.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * _times()).alias("taken"), "source",
-        _times().alias("times"),
-    )
+    return deal_draws(*saved_draws(docs)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "source", "shards"
+    )

@@ -13,7 +13,8 @@
    links between different groups.
 6. These searches join most groups cheaply but can miss links, so a last one covers every
    other pair.  Each class is listed under its rarest shingles, so many that two sets which reach
-   the threshold must share a list; all members of a list from different groups are paired.
+   the threshold must share a list; members of a list from different groups are paired, unless
+   bits that tell how often each part of the hashes occurs prove that the two sets differ too much.
 
 Words are compared by 64-bit hashes after lower-casing A-Z.
 """
@@ -46,6 +47,9 @@ COMMON_FROM = 3
 #: Common shingles are remembered in a table of this many bytes, whatever the input's size.
 COMMON_TABLE = 1 << 22
 
+#: 64-bit words of the parity bits of a set.
+ODD_WORDS = [f"odd_{number}" for number in range(4)]
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -176,27 +180,45 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     return table
 
 
+def _parities(found: np.ndarray) -> np.ndarray:
+    """For each value of the last hash bits, whether an odd number of shingles has it, packed into words."""
+    counts = np.bincount(found & (64 * len(ODD_WORDS) - 1), minlength=64 * len(ODD_WORDS))
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
+def too_different(percent: int, one: str, other: str) -> Column:
+    """True only if two sets cannot reach the threshold.
+
+    Every parity that differs takes a shingle of its own that just one of the sets has.  Sets of sizes that
+    add up to S reach ``percent`` if at most S * (100 - percent) / (100 + percent) shingles are in just one.
+    """
+    words = [F.bit_count(F.col(f"{one}.{word}").bitwiseXOR(F.col(f"{other}.{word}"))) for word in ODD_WORDS]
+    sizes = F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles")
+    return sum(words[1:], words[0]) * (100 + percent) > sizes * (100 - percent)
+
+
 def rare_shingles(text: Column, width: int, percent: int, common: np.ndarray) -> Column:
-    """A text's class and its rarest shingles: ``rare``, of which the first ``n_short`` are enough for a smaller set.
+    """A text's class, parity bits and rarest shingles: ``rare``, of which the first ``n_short`` do for a smaller set.
 
     With shingles in one order for all sets, two sets that share ``least`` shingles have one in
     common among the first ``size - least + 1`` of each.  At the threshold a set shares ``percent``
     of its shingles with any other, and more with one at least as large as itself.
     """
 
-    @F.arrow_udf("struct<class: bigint, n_short: int, rare: array<bigint>>")
+    @F.arrow_udf(f"struct<class: bigint, n_short: int, rare: array<bigint>, {', '.join(f'{w}: bigint' for w in ODD_WORDS)}>")
     def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            classes, short, rare = [], [], []
+            classes, short, rare, odd = [], [], [], [np.zeros((0, len(ODD_WORDS)), np.int64)]
             for found in _shingle_sets(texts, width):
                 size = len(found)
+                odd.append(_parities(found)[None])
                 in_order = found[np.argsort(common[found & (COMMON_TABLE - 1)], kind="stable")]
                 classes.append(_set_class(found))
                 short.append(size + 1 + -2 * percent * size // (100 + percent))
                 rare.append(in_order[: size + 1 + -percent * size // 100])
             yield pa.StructArray.from_arrays(
-                [pa.array(classes, pa.int64()), pa.array(short, pa.int32()), _lists(rare)],
-                ["class", "n_short", "rare"],
+                [pa.array(classes, pa.int64()), pa.array(short, pa.int32()), _lists(rare), *map(pa.array, np.vstack(odd).T)],
+                ["class", "n_short", "rare", *ODD_WORDS],
             )
 
     return rarest.asNondeterministic()(text)
@@ -213,12 +235,12 @@ def remaining_pairs(docs: DataFrame, labelled: DataFrame, width: int, percent: i
         docs.select(rare.alias("found"))
         .select("found.*")
         .groupBy("class")
-        .agg(F.first(F.struct("n_short", "rare")).alias("found"))
+        .agg(F.first(F.struct("n_short", "rare", *ODD_WORDS)).alias("found"))
         .join(labelled, "class")
     )
     postings = by_class.select(
-        "class", "label", "n_shingles", "found.n_short", F.posexplode("found.rare").alias("place", "shingle")
-    ).select("shingle", "class", "label", "n_shingles", (F.col("place") < F.col("n_short")).alias("short"))
+        "class", "label", "n_shingles", *[f"found.{word}" for word in ODD_WORDS], "found.n_short", F.posexplode("found.rare").alias("place", "shingle")
+    ).select("shingle", "class", "label", "n_shingles", *ODD_WORDS, (F.col("place") < F.col("n_short")).alias("short"))
     same_list = Window.partitionBy("shingle")
     across = postings.withColumn("several", F.min("label").over(same_list) < F.max("label").over(same_list))
     across.where("several").drop("several").write.parquet(folder)
@@ -227,10 +249,11 @@ def remaining_pairs(docs: DataFrame, labelled: DataFrame, width: int, percent: i
     in_order = (sizes[0] < sizes[1]) | ((sizes[0] == sizes[1]) & (F.col("s.class") < F.col("l.class")))
     near_in_size = 100 * sizes[0] >= percent * sizes[1]
     apart = F.col("s.label") != F.col("l.label")
+    possible = ~too_different(percent, "s", "l")
     return (
         shared.where("short")
         .alias("s")
-        .join(shared.alias("l"), (F.col("s.shingle") == F.col("l.shingle")) & apart & in_order & near_in_size)
+        .join(shared.alias("l"), (F.col("s.shingle") == F.col("l.shingle")) & apart & in_order & near_in_size & possible)
         .select(F.least("s.class", "l.class").alias("a"), F.greatest("s.class", "l.class").alias("b"))
         .distinct()
     )

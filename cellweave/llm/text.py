@@ -55,6 +55,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return content[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts, each with a space before and after, so that edges look like word edges."""
+    data, bounds = text_bytes(texts)
+    count = len(bounds) - 1
+    out = np.full(len(data) + 2 * count, 32, np.uint8)
+    out[np.arange(len(data)) + 1 + 2 * np.repeat(np.arange(count), np.diff(bounds))] = data
+    return out, bounds + 2 * np.arange(count + 1)
+
+
+def whole_grams(bounds: np.ndarray, size: int) -> np.ndarray:
+    """For each place of the bytes, whether an n-gram of ``size`` bytes from there ends within its document."""
+    whole = np.ones(max(int(bounds[-1]) - size + 1, 0), bool)
+    for step in range(1, size):
+        cut = bounds - step
+        whole[cut[(cut >= 0) & (cut < len(whole))]] = False
+    return whole
+
+
 def slices(bounds: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive runs of documents of about ``limit`` bytes; a longer document stands alone."""
     first, count = 0, len(bounds) - 1

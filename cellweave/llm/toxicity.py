@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.llm.text import IS_SPACE, mix, slices, text_bytes
+from cellweave.llm.text import IS_SPACE, slices, spaced_bytes, whole_grams
 from cellweave.llm.training import fold, labelled_texts
 from cellweave.sources.tables import read_parquet_table
 
@@ -41,21 +41,12 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return codes.astype(np.int64)
 
 
-def _spaced(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of the texts, each with a space before and after, so that edges look like word edges."""
-    data, bounds = text_bytes(texts)
-    count = len(bounds) - 1
-    out = np.full(len(data) + 2 * count, 32, np.uint8)
-    out[np.arange(len(data)) + 1 + 2 * np.repeat(np.arange(count), np.diff(bounds))] = data
-    return out, bounds + 2 * np.arange(count + 1)
-
-
 def gram_ratios(rows: DataFrame) -> DataFrame:
     """``gram, ratio`` of the n-grams that tell toxic documents from others best; ``rows`` has ``text, label``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = _spaced(batch.column(0))
+            data, bounds = spaced_bytes(batch.column(0))
             toxic = batch.column(1).to_numpy(zero_copy_only=False) == 1
             found = [np.unique(_grams(data[a:b])) for a, b in zip(bounds[:-1], bounds[1:])]
             grams, places = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_inverse=True)
@@ -98,7 +89,7 @@ class GramFinder:
     def find(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Documents and feature numbers, each pair once."""
         codes = _grams(data)
-        at = np.flatnonzero(self.table[self._slot(codes)])
+        at = np.flatnonzero(self.table[self._slot(codes)] & whole_grams(bounds, GRAM))
         place = np.minimum(np.searchsorted(self.grams, codes[at]), max(len(self.grams) - 1, 0))
         same = self.grams[place] == codes[at] if len(self.grams) else np.zeros(len(at), bool)
         owner = np.searchsorted(bounds, at[same], side="right") - 1
@@ -107,7 +98,12 @@ class GramFinder:
 
 
 def fit_weights(owner: np.ndarray, feature: np.ndarray, ratios: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Weights of the scaled features and a bias, by gradient descent with momentum on the logistic loss."""
+    """Weights of the scaled features and a bias, by gradient descent with momentum on the logistic loss.
+
+    Without any labels nothing is known to be toxic: every score is then close to 0.
+    """
+    if not len(labels):
+        return np.append(np.zeros(len(ratios)), -30.0)
     values, count = ratios[feature], len(labels)
     weights, speed = np.zeros(len(ratios) + 1), np.zeros(len(ratios) + 1)
     weights[-1] = np.log((labels.sum() + 1) / (count - labels.sum() + 1))
@@ -132,7 +128,7 @@ class ToxicityModel:
 
         def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                data, bounds = _spaced(batch.column(0))
+                data, bounds = spaced_bytes(batch.column(0))
                 owner, feature = finder.find(data, bounds)
                 ends = np.searchsorted(owner, np.arange(len(bounds)))
                 packed = [feature[a:b].astype("<u2").tobytes() for a, b in zip(ends[:-1], ends[1:])]
@@ -153,7 +149,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                data, bounds = _spaced(texts)
+                data, bounds = spaced_bytes(texts)
                 logits = [np.zeros(0)]
                 for first, last in slices(bounds):
                     part = bounds[first : last + 1]
