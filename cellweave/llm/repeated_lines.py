@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +34,7 @@ BATCHES = 4
 FANOUT = 3
 
 HASH = ["high", "low"]
+RUN_SCHEMA = "high BIGINT, low BIGINT, n_docs BIGINT, last_doc BIGINT"
 #: Stands for a missing document id: smaller than all others.
 NO_ID = -(1 << 63)
 
@@ -49,20 +49,34 @@ class LineIndex:
     buckets: int
     fewest: int = FEWEST
     fanout: int = FANOUT
-    levels: list[list[str]] = dataclasses.field(default_factory=lambda: [[]])
+    levels: list[list[int]] = dataclasses.field(default_factory=lambda: [[]])
     written: int = 0
 
     def runs(self) -> list[DataFrame]:
         """All current runs: ``high, low, n_docs, last_doc``."""
-        return [self.spark.table(name) for level in self.levels for name in level]
+        return [self.spark.table(self._name(number)) for level in self.levels for number in level]
+
+    def _name(self, number: int) -> str:
+        return f"`{self.database}`.`run_{number}`"
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/run-{number}"
 
     def _write(self, entries: DataFrame, level: int) -> None:
-        name = f"`{self.database}`.`run_{self.written}`"
-        path = f"{self.folder}/run-{self.written}"
-        entries.write.bucketBy(self.buckets, *HASH).sortBy(*HASH).option("path", path).saveAsTable(name)
-        self.levels[level].append(name)
+        table = entries.write.bucketBy(self.buckets, *HASH).sortBy(*HASH).option("path", self._path(self.written))
+        table.saveAsTable(self._name(self.written))
+        self.levels[level].append(self.written)
         self.written += 1
 
+    def _merged(self, numbers: list[int]) -> DataFrame:
+        """One entry for each hash of these runs.
+
+        The runs are read as plain files: over a union of bucketed tables Spark may leave out the
+        exchange that brings equal hashes together.
+        """
+        entries = self.spark.read.schema(RUN_SCHEMA).parquet(*map(self._path, numbers)).groupBy(*HASH)
+        return entries.agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+
     def add(self, lines: DataFrame) -> None:
         """Add a batch of lines ``doc, high, low``; its documents come before all earlier ones in order."""
         new = lines.groupBy(*HASH).agg(F.count_distinct("doc").alias("n_docs"), F.max("doc").alias("last_doc"))
@@ -71,7 +85,7 @@ class LineIndex:
         self._write(new, 0)
         level = 0
         while len(self.levels[level]) >= self.fanout:
-            merged = _merged([self.spark.table(name) for name in self.levels[level]])
+            merged = self._merged(self.levels[level])
             if len(self.levels) == level + 1:
                 self.levels.append([])
             self._write(merged, level + 1)
@@ -80,12 +94,7 @@ class LineIndex:
 
     def repeated(self) -> DataFrame:
         """``high, low, last_doc`` of all lines that enough documents hold."""
-        return _merged(self.runs()).where(F.col("n_docs") >= self.fewest).drop("n_docs")
-
-
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    entries = reduce(DataFrame.union, runs).groupBy(*HASH)
-    return entries.agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        return self._merged(sum(self.levels, [])).where(F.col("n_docs") >= self.fewest).drop("n_docs")
 
 
 def line_hashes(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:

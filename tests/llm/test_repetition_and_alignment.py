@@ -90,6 +90,17 @@ def test_repeated_lines_stay_once(spark, batches):
         assert (row["n_lines"], row["n_dropped"]) == (n_lines, n_lines - len(expected[row["doc_id"]]))
 
 
+def test_merged_runs_hold_each_line_once(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS merged_runs_ns")
+    index = repeated_lines.LineIndex(spark, "merged_runs_ns", str(tmp_path), buckets=8, fewest=4, fanout=3)
+    for number in range(4):
+        lines = spark.range(1000).select(F.lit(9 - number).alias("doc"), F.col("id").alias("high"), F.col("id").alias("low"))
+        index.add(lines)
+    assert [run.count() for run in index.runs()] == [1000, 1000] and [len(level) for level in index.levels] == [1, 1]
+    repeated = index.repeated()
+    assert repeated.count() == 1000 and repeated.where("last_doc = 9").count() == 1000
+
+
 def test_repeated_lines_of_odd_rows(odd_documents, no_documents):
     shortened = repeated_lines.drop_repeated_lines(odd_documents.withColumn("n_lines", F.lit("old")))
     assert shortened.columns == [*odd_documents.columns, "n_lines", "n_dropped"]
