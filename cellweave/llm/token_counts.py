@@ -22,6 +22,9 @@ from cellweave.sources.tables import read_parquet_table
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens bigint"
 
+#: Up to so many missing digests, of about 100 bytes each, are sent to every task to pick out their texts.
+FEW_MISSES = 200_000
+
 #: Longest document, in tokens, that fits one training sequence.
 TOKEN_LIMIT = 4096
 
@@ -68,8 +71,9 @@ def _content(text: str) -> Column:
 def fill_cache(docs: DataFrame, cache: str, tokenizer_path: str, text: str = "text") -> str:
     """Append the counts of all texts that the cache lacks; returns the tokenizer's digest.
 
-    Copies are reduced to one text per task before the shuffle, so a text with many
-    copies is neither encoded twice nor gathered in one task.
+    Digests alone are compared with the cache, so only texts that it lacks are shuffled.  Their copies are
+    reduced to one text per task before that, so a text with many copies is neither encoded twice
+    nor gathered in one task.
     """
     spark = docs.sparkSession
     with open(tokenizer_path, "rb") as file:
@@ -78,8 +82,16 @@ def fill_cache(docs: DataFrame, cache: str, tokenizer_path: str, text: str = "te
     spark.createDataFrame([], CACHE_SCHEMA).write.mode("append").parquet(cache)
     known = spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version).select("digest")
     texts = docs.select(_content(text).alias("content")).withColumn("digest", F.sha2("content", 256))
-    misses = texts.groupBy("digest").agg(F.first("content").alias("content")).join(known, "digest", "left_anti")
-    counts = misses.select(
+    few = False
+    if not known.isEmpty():
+        folder = run_dir(spark, "uncounted-texts")
+        texts.select("digest").distinct().join(known, "digest", "left_anti").write.parquet(folder)
+        misses = spark.read.schema("digest string").parquet(folder)
+        few = misses.count() <= FEW_MISSES
+    if few:
+        texts = texts.join(F.broadcast(misses), "digest", "left_semi")
+    each_once = texts.groupBy("digest").agg(F.first("content").alias("content"))
+    counts = each_once.join(known, "digest", "left_anti").select(
         F.lit(version).alias("tokenizer"),
         "digest",
         _token_count(F.col("content"), model, os.path.splitext(tokenizer_path)[1]).alias("n_tokens"),
