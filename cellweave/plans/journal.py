@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweave.operators.current import CELL_KEY, read_latest_cells
 from cellweave.sources.tables import read_cell_table, read_parquet_table
 
 STATUS_PRIORITY = {"started": 1, "failed": 2, "staged": 3, "attached": 4}
@@ -50,6 +51,34 @@ def latest_events(journal: DataFrame) -> DataFrame:
     )
 
 
+def current_cell_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current cell with the load and the request that wrote it, and since when readers could see it.
+
+    A load counts as attached from its earliest such event.  Loads and requests are joined first: they are few, and one row
+    for each load can't multiply cells.
+    """
+    attached = read_parquet_table(spark, folder, "load_journal").where(F.col("status") == "attached")
+    first = attached.groupBy("load_id").agg(F.min(F.struct("event_time", "spec_id")).alias("first"))
+    loads = first.select("load_id", F.col("first.event_time").alias("attached_at"), "first.spec_id")
+    requests = read_parquet_table(spark, folder, "load_requests").select("spec_id", "source", "requested_at")
+    cells = read_latest_cells(read_cell_table(spark, folder)).select(*CELL_KEY, "load_id")
+    return cells.join(loads.join(requests, "spec_id", "left"), "load_id", "left").select(
+        *CELL_KEY, "load_id", "attached_at", "spec_id", "source", "requested_at"
+    )
+
+
+CURRENT_CELL_LINEAGE_SQL = """
+WITH cells AS (
+  SELECT rowkey, family, qualifier, load_id FROM cell_store
+  QUALIFY row_number() OVER (PARTITION BY rowkey, family, qualifier ORDER BY ts DESC, load_id DESC, value DESC) = 1),
+attached AS (
+  SELECT load_id, event_time AS attached_at, spec_id FROM load_journal WHERE status = 'attached'
+  QUALIFY row_number() OVER (PARTITION BY load_id ORDER BY event_time, spec_id) = 1)
+SELECT rowkey, family, qualifier, cells.load_id, attached_at, attached.spec_id, source, requested_at
+FROM cells LEFT JOIN attached USING (load_id) LEFT JOIN load_requests ON load_requests.spec_id = attached.spec_id
+"""
+
+
 def load_duration_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per load: first start, first attach, whole seconds between them, and failures."""
     j = read_parquet_table(spark, folder, "load_journal")

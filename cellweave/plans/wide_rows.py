@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cellweave.functions.text import column_text
 from cellweave.operators.cells import cells_from_bytes, cells_null_as_empty, cells_stamp, cells_unpivot
+from cellweave.operators.current import read_rows
 from cellweave.operators.keys import ROWKEY, filter_valid_rowkey, rowkey_column
 from cellweave.plans.cell_sql import LINEITEM_COLUMNS, ORDERS_COLUMNS, cells_sql
 from cellweave.plans.loads import run_cell_load
@@ -84,6 +85,66 @@ def account_timeline_load(spark: SparkSession, folder: str) -> DataFrame:
     return stored_as_one_load(spark, cells, "mart", "account_timelines", "account_timeline_load")
 
 
+#: Columns of a customer's serving row with the types they are read back with.
+CUSTOMER_PROFILE = {
+    "name": "string", "segment": "string", "nation": "string", "region": "string", "orders": "bigint",
+    "spent": "double", "last_order": "timestamp", "parts": "bigint",
+}
+
+
+def customer_profiles(
+    customers: DataFrame, nations: DataFrame, regions: DataFrame, orders: DataFrame, lines: DataFrame
+) -> DataFrame:
+    """One row per customer: place, order totals and number of different parts bought.
+
+    Orders and their lines are added up apart, so an order's price counts once however many lines it has.
+    Prices are summed as decimals, so that reruns agree.  Of repeated nations the greatest names count.
+    """
+    places = nations.join(regions, nations["n_regionkey"] == regions["r_regionkey"], "left").groupBy(
+        F.col("n_nationkey").alias("c_nationkey")
+    ).agg(F.max("n_name").alias("nation"), F.max("r_name").alias("region"))
+    price = F.coalesce(F.col("o_totalprice").cast("decimal(28,10)"), F.lit(0))
+    totals = orders.groupBy(F.col("o_custkey").alias("c_custkey")).agg(
+        F.count("*").alias("orders"), F.sum(price).cast("double").alias("spent"), F.max("o_orderdate").alias("last_order")
+    )
+    bought = lines.join(orders, lines["l_orderkey"] == orders["o_orderkey"]).groupBy(F.col("o_custkey").alias("c_custkey"))
+    parts = bought.agg(F.count_distinct("l_partkey").alias("parts"))
+    found = customers.join(places, "c_nationkey", "left").join(totals, "c_custkey", "left").join(parts, "c_custkey", "left")
+    none = F.lit(0).cast("bigint")
+    return found.select(
+        "c_custkey", F.col("c_name").alias("name"), F.col("c_mktsegment").alias("segment"), "nation", "region",
+        F.coalesce("orders", none).alias("orders"), F.coalesce("spent", F.lit(0.0)).alias("spent"), "last_order",
+        F.coalesce("parts", none).alias("parts"),
+    )
+
+
+def customer_serving_rows_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's profile stored as one wide row, and read back from the target."""
+    names = "customer", "nation", "region", "orders", "lineitem"
+    profiles = customer_profiles(*[read_parquet_table(spark, folder, name) for name in names])
+    keyed = filter_valid_rowkey(rowkey_column(profiles, "c_custkey")).drop("c_custkey")
+    cells = cells_null_as_empty(cells_unpivot(keyed, key_cell=False))
+    return read_rows(stored_as_one_load(spark, cells, "mart", "customer_rows", "customer_serving_rows_load"), CUSTOMER_PROFILE)
+
+
+CUSTOMER_SERVING_ROWS_LOAD_SQL = """
+WITH places AS (
+  SELECT n_nationkey, max(n_name) AS nation, max(r_name) AS region
+  FROM nation LEFT JOIN region ON n_regionkey = r_regionkey GROUP BY 1),
+totals AS (
+  SELECT o_custkey, count(*) AS orders,
+         CAST(CAST(coalesce(sum(CAST(CAST(o_totalprice AS VARCHAR) AS DECIMAL(28, 10))), 0) AS VARCHAR) AS DOUBLE) AS spent,
+         max(o_orderdate) AS last_order FROM orders GROUP BY 1),
+bought AS (
+  SELECT o_custkey, count(DISTINCT l_partkey) AS parts FROM orders JOIN lineitem ON l_orderkey = o_orderkey GROUP BY 1)
+SELECT CAST(c_custkey AS VARCHAR) AS rowkey, coalesce(c_name, '') AS name, coalesce(c_mktsegment, '') AS segment,
+       coalesce(nation, '') AS nation, coalesce(region, '') AS region, coalesce(orders, 0) AS orders, coalesce(spent, 0) AS spent,
+       last_order AT TIME ZONE 'UTC' AS last_order, coalesce(parts, 0) AS parts
+FROM customer LEFT JOIN places ON c_nationkey = n_nationkey LEFT JOIN totals ON totals.o_custkey = c_custkey
+LEFT JOIN bought ON bought.o_custkey = c_custkey
+"""
+
+
 _LINE_CELLS_SQL = cells_sql(
     "lineitem", [column for column in LINEITEM_COLUMNS if column[0] not in ("l_orderkey", "l_linenumber")],
     "CAST(l_orderkey AS VARCHAR) || '/' || CAST(l_linenumber AS VARCHAR)", key_cell=False,

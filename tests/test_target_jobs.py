@@ -10,9 +10,11 @@ from cellweave.plans import (
     bounded_files,
     cell_history,
     changes,
+    journal,
     maintenance,
     migration,
     point_reads,
+    removals,
     value_index,
     wide_rows,
 )
@@ -31,6 +33,8 @@ from tests.oracle import assert_same, duckdb_rows
         (cell_history.cell_history_intervals, cell_history.CELL_HISTORY_INTERVALS_SQL),
         (wide_rows.order_lines_wide_load, wide_rows.ORDER_LINES_WIDE_LOAD_SQL),
         (wide_rows.account_timeline_load, wide_rows.ACCOUNT_TIMELINE_LOAD_SQL),
+        (wide_rows.customer_serving_rows_load, wide_rows.CUSTOMER_SERVING_ROWS_LOAD_SQL),
+        (journal.current_cell_lineage, journal.CURRENT_CELL_LINEAGE_SQL),
         (migration.warehouse_migration, migration.WAREHOUSE_MIGRATION_SQL),
     ],
 )
@@ -79,6 +83,26 @@ def test_only_changes_are_written(spark, tmp_path):
     assert spark.table("changes_ns.cells").where("load_id = 1").count() == 8
 
 
+def test_removed_rows_can_come_back(spark, tmp_path):
+    def spec(load_id):
+        return LoadSpec(source=None, namespace="removals_ns", table="cells", row_key="id", ts=load_id, load_id=load_id,
+                        base_dir=str(tmp_path))
+
+    def keys(cells):
+        return sorted(int(r[0]) for r in cells.select(F.col("rowkey").cast("string")).distinct().collect())
+
+    run_load(spark, spec(1), spark.range(6).union(spark.range(2)))
+    files = sorted(spark.table("removals_ns.cells").where("load_id = 1").inputFiles())
+    assert keys(removals.remove_vanished(spark, spark.range(4), spec(2)).cells) == [4, 5]
+    stored = spark.table("removals_ns.cells")
+    assert keys(removals.read_live_cells(stored)) == [0, 1, 2, 3] and keys(removals.read_live_cells(stored, 1)) == list(range(6))
+    assert removals.remove_vanished(spark, spark.range(4), spec(3)).cells.count() == 0
+    run_load(spark, spec(4), spark.range(5, 6))
+    stored = spark.table("removals_ns.cells")
+    assert keys(removals.read_live_cells(stored)) == [0, 1, 2, 3, 5]
+    assert sorted(stored.where("load_id = 1").inputFiles()) == files
+
+
 def test_one_row_is_split_over_files(spark, tmp_path):
     cells = spark.range(20_000).select(
         F.lit("all").alias("rowkey"), F.lit("c").alias("family"), F.format_string("%05d", "id").alias("qualifier"),
