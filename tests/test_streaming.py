@@ -139,3 +139,33 @@ def test_day_counts_drop_rows_behind_the_watermark(spark):
                  dt.datetime(2026, 11, 30, tzinfo=utc)])
     got = {r["day"]: r["rows"] for r in run().collect()}
     assert got == {dt.date(2026, 12, 20): 4, dt.date(2026, 12, 21): 1}
+
+
+def test_current_cells_keep_their_state_on_disk(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.range(9).selectExpr("id % 3 AS k", "id AS v").write.parquet(str(tmp_path / "t.parquet"))
+    stream = jobs.file_stream(spark, str(tmp_path), "t", "k BIGINT, v BIGINT")
+    newest = jobs.stream_latest(spark, stream, ["k"], F.col("v"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert {(r["k"], r["_best"]) for r in newest.groupBy("k").agg(F.max("_best").alias("_best")).collect()} == {
+        (0, 6), (1, 7), (2, 8)
+    }
+    assert "RocksDB" in next((tmp_path / "checkpoint" / "offsets").glob("0")).read_text()
+    assert spark.conf.get(key) == before
+
+
+SMALL_FILES = {
+    "stream_current_cells": (
+        "cell_store", "binary(string(id)) AS rowkey", "'c' AS family", "'q' AS qualifier", "id AS ts",
+        "binary('v') AS value", "1L AS load_id",
+    ),
+}
+
+
+@pytest.mark.parametrize("job", SMALL_FILES)
+def test_many_small_files_make_one_batch(spark, tmp_path, monkeypatch, job):
+    name, *columns = SMALL_FILES[job]
+    spark.range(40).selectExpr(*columns).repartition(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(jobs, "run_dir", lambda *_: str(tmp_path / "run"))
+    assert getattr(jobs, job)(spark, str(tmp_path)).count() > 0
+    assert [f.name for f in (tmp_path / "run/checkpoint/sources/0").glob("[0-9]*")] == ["0"]
