@@ -159,6 +159,10 @@ SMALL_FILES = {
         "cell_store", "binary(string(id)) AS rowkey", "'c' AS family", "'q' AS qualifier", "id AS ts",
         "binary('v') AS value", "1L AS load_id",
     ),
+    "stream_sparse_profile_upsert": (
+        "sparse_rows", "lpad(hex(id), 4, '0') AS hex_key", "array(named_struct('name', 'n', 'value', 'v')) AS attrs",
+        "timestamp_seconds(id) AS updated_at",
+    ),
 }
 
 
