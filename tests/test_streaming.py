@@ -163,6 +163,7 @@ SMALL_FILES = {
         "sparse_rows", "lpad(hex(id), 4, '0') AS hex_key", "array(named_struct('name', 'n', 'value', 'v')) AS attrs",
         "timestamp_seconds(id) AS updated_at",
     ),
+    "stream_day_counts_watermark": ("share_history", "timestamp_seconds(id) AS insert_time"),
 }
 
 
