@@ -174,3 +174,10 @@ def test_many_small_files_make_one_batch(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(jobs, "run_dir", lambda *_: str(tmp_path / "run"))
     assert getattr(jobs, job)(spark, str(tmp_path)).count() > 0
     assert [f.name for f in (tmp_path / "run/checkpoint/sources/0").glob("[0-9]*")] == ["0"]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    rows = spark.range(60).select(F.col("id").alias("share_id"), (F.col("id") % 7).alias("user_id"))
+    rows.repartition(6).write.parquet(str(tmp_path / "share_history.parquet"))
+    stored = jobs.share_stream_load(spark, str(tmp_path))
+    assert stored.groupBy("load_id").count().collect() == [(1, 180)]
