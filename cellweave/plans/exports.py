@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellweave.operators.cells import cells_to_bytes
 from cellweave.operators.ordering import range_partition_rows
 from cellweave.plans.cell_sql import SHARE_COLUMNS, cells_sql
-from cellweave.plans.loads import key_rows, rows_to_cells
+from cellweave.plans.loads import key_rows, planned_ranges, rows_to_cells
 from cellweave.plans.table_loads import FIXED_TS, sandbox
 from cellweave.operators.keys import filter_valid_rowkey
 from cellweave.sinks.table import new_attempt_dir, sink_sorted_files
@@ -61,7 +61,8 @@ def share_cells_text_export(spark: SparkSession, folder: str) -> DataFrame:
     each row moves once and a key's cells stay together in one file.
     """
     spec = share_text_spec()
-    keyed = filter_valid_rowkey(key_rows(read_parquet_table(spark, folder, "share_history"), spec))
+    rows = read_parquet_table(spark, folder, "share_history")
+    keyed = filter_valid_rowkey(key_rows(rows, spec))
     cells = rows_to_cells(range_partition_rows(keyed), spec).sortWithinPartitions("rowkey", "qualifier")
     path = sink_text(cells, run_dir(spark, "share_cells_text_export"))
     return read_text_cells(spark, path, CELL_TEXT_SCHEMA)
@@ -76,9 +77,10 @@ def stage_sorted_cells(rows: DataFrame, spec: LoadSpec) -> str:
     keyed = filter_valid_rowkey(key_rows(rows, spec))
     cells = cells_to_bytes(rows_to_cells(range_partition_rows(keyed, spec.num_files), spec))
     ordered = cells.sortWithinPartitions("rowkey", "family", "qualifier", F.col("ts").desc())
-    return sink_sorted_files(
-        ordered, new_attempt_dir(spec.base_dir, spec.namespace, spec.table, spec.load_id)
-    )
+    with planned_ranges(rows.sparkSession, rows, spec):
+        return sink_sorted_files(
+            ordered, new_attempt_dir(spec.base_dir, spec.namespace, spec.table, spec.load_id)
+        )
 
 
 def sorted_cell_files(spark: SparkSession, folder: str) -> DataFrame:

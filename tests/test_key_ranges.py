@@ -6,6 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
+from cellweave.plans import exports
 from cellweave.plans.loads import run_load
 from cellweave.spec import LoadSpec
 
@@ -23,3 +24,8 @@ def _spec(tmp_path, namespace):
 def test_load_splits_a_large_range(spark, tmp_path):
     path = run_load(spark, _spec(tmp_path, "ranges_load"), _rows(spark)).staging_path
     assert len(glob.glob(f"{path}/*.parquet")) > 1
+
+
+def test_staged_files_split_a_large_range(spark, tmp_path):
+    path = exports.stage_sorted_cells(_rows(spark), _spec(tmp_path, "ranges_files"))
+    assert len(glob.glob(f"{path}/*.parquet")) > 1
