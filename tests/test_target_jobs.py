@@ -215,3 +215,15 @@ def test_files_keep_their_size(spark, request, which):
     for one, following in zip(files, files[1:]):
         assert one["last_rowkey"] <= following["first_rowkey"]
         assert one["last_rowkey"] < following["first_rowkey"] or by_key[one["last_rowkey"]] * 64 > total
+
+
+def test_upsert_lays_cells_out_by_load(spark, tmp_path, monkeypatch):
+    cells = spark.range(30).selectExpr(
+        "binary(string(id % 10)) AS rowkey", "'c' AS family", "'q' AS qualifier", "id AS ts", "binary('v') AS value",
+        "1 + id % 3 AS load_id",
+    )
+    cells.write.parquet(str(tmp_path / "cell_store.parquet"))
+    monkeypatch.setattr(maintenance, "sandbox", lambda *_: ("upsert_by_load", str(tmp_path / "run")))
+    now = maintenance.current_table_upsert(spark, str(tmp_path))
+    assert sorted(r["ts"] for r in now.collect()) == list(range(20, 30))
+    assert {p.name for p in (tmp_path / "run/loads").glob("load_id=*")} == {"load_id=1", "load_id=2", "load_id=3"}
