@@ -6,7 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from cellweave.plans import exports
+from cellweave.plans import exports, maintenance
 from cellweave.plans.loads import run_load
 from cellweave.spec import LoadSpec
 
@@ -29,3 +29,8 @@ def test_load_splits_a_large_range(spark, tmp_path):
 def test_staged_files_split_a_large_range(spark, tmp_path):
     path = exports.stage_sorted_cells(_rows(spark), _spec(tmp_path, "ranges_files"))
     assert len(glob.glob(f"{path}/*.parquet")) > 1
+
+
+def test_backfill_splits_a_large_day(spark, tmp_path):
+    maintenance.backfill_days(spark, _rows(spark), _spec(tmp_path, "ranges_days"))
+    assert len(glob.glob(f"{tmp_path}/**/load_id=20261101/*.parquet", recursive=True)) > 1
