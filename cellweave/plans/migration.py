@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweave.plans import cell_sql
-from cellweave.plans.loads import run_load, run_loads
+from cellweave.plans.loads import planned_ranges, run_load, run_loads
 from cellweave.plans.table_loads import FIXED_TS, sandbox
-from cellweave.sources.tables import read_parquet_table
+from cellweave.sources.tables import input_bytes, read_parquet_table
 from cellweave.spec import LoadSpec
 
 #: The warehouse tables and the SQL list that makes each one's row key.
@@ -37,7 +37,11 @@ def migrate_tables(
         LoadSpec(source=None, namespace=namespace, table=name, row_key=keys[name], ts=FIXED_TS, base_dir=base_dir)
         for name in sources
     ]
-    done = list(run_loads(spark, [partial(run_load, spark, spec, sources[spec.table]) for spec in specs], at_once))
+    loads = [partial(run_load, spark, spec, sources[spec.table]) for spec in specs]
+    # Loads of one session share its settings, so the largest source decides for all.
+    largest = max(specs, key=lambda spec: input_bytes(sources[spec.table]) or 0)
+    with planned_ranges(spark, sources[largest.table], largest):
+        done = list(run_loads(spark, loads, at_once))
     for result in done:
         if isinstance(result, Exception):
             raise result

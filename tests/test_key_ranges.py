@@ -6,7 +6,7 @@ import glob
 
 from pyspark.sql import functions as F
 
-from cellweave.plans import exports, maintenance
+from cellweave.plans import exports, maintenance, migration
 from cellweave.plans.loads import run_load
 from cellweave.spec import LoadSpec
 
@@ -34,3 +34,9 @@ def test_staged_files_split_a_large_range(spark, tmp_path):
 def test_backfill_splits_a_large_day(spark, tmp_path):
     maintenance.backfill_days(spark, _rows(spark), _spec(tmp_path, "ranges_days"))
     assert len(glob.glob(f"{tmp_path}/**/load_id=20261101/*.parquet", recursive=True)) > 1
+
+
+def test_migration_splits_the_largest_table(spark, tmp_path):
+    sources = {"small": spark.range(5).withColumnRenamed("id", "share_id"), "large": _rows(spark)}
+    migration.migrate_tables(spark, sources, dict.fromkeys(sources, "share_id"), "ranges_move", str(tmp_path))
+    assert len(glob.glob(f"{tmp_path}/ranges_move/large/staging/**/*.parquet", recursive=True)) > 1
