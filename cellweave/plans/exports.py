@@ -58,13 +58,15 @@ def share_cells_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Share cells keyed by ``share_id`` as tab-separated lines, qualifier order within each key.
 
     Rows (not cells) are range-partitioned by key before the unpivot, so
-    each row moves once and a key's cells stay together in one file.
+    each row moves once and a key's cells stay together in one file.  The files are
+    compressed with gzip, as each cell repeats its key, names and version.
     """
     spec = share_text_spec()
     rows = read_parquet_table(spark, folder, "share_history")
     keyed = filter_valid_rowkey(key_rows(rows, spec))
     cells = rows_to_cells(range_partition_rows(keyed), spec).sortWithinPartitions("rowkey", "qualifier")
-    path = sink_text(cells, run_dir(spark, "share_cells_text_export"))
+    with planned_ranges(spark, rows, spec):
+        path = sink_text(cells, run_dir(spark, "share_cells_text_export"), compression="gzip")
     return read_text_cells(spark, path, CELL_TEXT_SCHEMA)
 
 

@@ -52,12 +52,12 @@ def _as_text_fields(cells: DataFrame) -> DataFrame:
     return cells.select(out)
 
 
-def sink_text(cells: DataFrame, path: str) -> str:
+def sink_text(cells: DataFrame, path: str, compression: str = "none") -> str:
     """Write cells as tab-separated lines under ``path`` (a new folder); return it.
 
     The caller decides the order of lines within each file by sorting first.
     """
-    _as_text_fields(cells).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    _as_text_fields(cells).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path, compression=compression)
     return path
 
 

@@ -26,14 +26,21 @@ def test_load_splits_a_large_range(spark, tmp_path):
     assert len(glob.glob(f"{path}/*.parquet")) > 1
 
 
+def test_backfill_splits_a_large_day(spark, tmp_path):
+    maintenance.backfill_days(spark, _rows(spark), _spec(tmp_path, "ranges_days"))
+    assert len(glob.glob(f"{tmp_path}/**/load_id=20261101/*.parquet", recursive=True)) > 1
+
+
 def test_staged_files_split_a_large_range(spark, tmp_path):
     path = exports.stage_sorted_cells(_rows(spark), _spec(tmp_path, "ranges_files"))
     assert len(glob.glob(f"{path}/*.parquet")) > 1
 
 
-def test_backfill_splits_a_large_day(spark, tmp_path):
-    maintenance.backfill_days(spark, _rows(spark), _spec(tmp_path, "ranges_days"))
-    assert len(glob.glob(f"{tmp_path}/**/load_id=20261101/*.parquet", recursive=True)) > 1
+def test_text_export_splits_and_compresses(spark, tmp_path, monkeypatch):
+    _rows(spark).write.parquet(str(tmp_path / "share_history.parquet"))
+    monkeypatch.setattr(exports, "run_dir", lambda *_: str(tmp_path / "out"))
+    assert exports.share_cells_text_export(spark, str(tmp_path)).count() == 160_000
+    assert len(glob.glob(f"{tmp_path}/out/*.csv.gz")) > 1
 
 
 def test_migration_splits_the_largest_table(spark, tmp_path):
