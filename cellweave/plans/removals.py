@@ -35,9 +35,22 @@ def read_live_cells(stored: DataFrame, as_of_ts: int | None = None) -> DataFrame
     return current.where(F.col("removed_at").isNull() | (F.col("ts") > F.col("removed_at"))).drop("removed_at")
 
 
+def live_rows(stored: DataFrame) -> DataFrame:
+    """The distinct ``rowkey, family`` of :func:`read_live_cells`, found by versions alone.
+
+    A row is live if its newest cell is newer than its last removal.  No value is read or moved, and each
+    map task reduces a row's cells to two numbers before the shuffle.
+    """
+    marker = F.col("qualifier") == REMOVED
+    newest = F.max(F.when(~marker, F.col("ts"))).alias("newest")
+    versions = stored.groupBy("rowkey", "family").agg(newest, F.max(F.when(marker, F.col("ts"))).alias("removed_at"))
+    live = F.col("removed_at").isNull() | (F.col("newest") > F.col("removed_at"))
+    return versions.where(F.col("newest").isNotNull() & live).select("rowkey", "family")
+
+
 def vanished_keys(stored: DataFrame, rows: DataFrame, spec: LoadSpec) -> DataFrame:
     """The row keys that the target shows in the spec's family and no source row has."""
-    held = read_live_cells(stored.where(F.col("family") == spec.family)).select("rowkey").distinct()
+    held = live_rows(stored.where(F.col("family") == spec.family)).select("rowkey")
     present = filter_valid_rowkey(key_rows(rows, spec)).select(F.col(ROWKEY).cast("binary").alias("rowkey"))
     return held.join(present, "rowkey", "left_anti")
 

@@ -103,6 +103,23 @@ def test_removed_rows_can_come_back(spark, tmp_path):
     assert sorted(stored.where("load_id = 1").inputFiles()) == files
 
 
+def test_vanished_rows_are_found_by_versions_alone(spark, tmp_path):
+    def spec(load_id):
+        return LoadSpec(source=None, namespace="versions_ns", table="cells", row_key="id", ts=load_id, load_id=load_id,
+                        base_dir=str(tmp_path))
+
+    run_load(spark, spec(1), spark.range(6))
+    removals.remove_vanished(spark, spark.range(4), spec(2))
+    run_load(spark, spec(3), spark.range(5, 6))
+    stored = spark.table("versions_ns.cells")
+    live = removals.read_live_cells(stored).select("rowkey", "family").distinct()
+    assert sorted(removals.live_rows(stored).collect()) == sorted(live.collect()) and live.count() == 5
+    keys = removals.vanished_keys(stored, spark.range(3), spec(4))
+    assert sorted(bytes(r["rowkey"]) for r in keys.collect()) == [b"3", b"5"]
+    scans = [line for line in keys._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in line]
+    assert scans and not any("value:" in line for line in scans)
+
+
 def test_one_row_is_split_over_files(spark, tmp_path):
     cells = spark.range(20_000).select(
         F.lit("all").alias("rowkey"), F.lit("c").alias("family"), F.format_string("%05d", "id").alias("qualifier"),
