@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import collections
+import pathlib
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from cellweave.operators import ordering
 from cellweave.plans import exports, maintenance, source_cells, source_profile, table_loads
 from tests.brute import java_double, value_text
 
@@ -186,6 +188,14 @@ def test_round_trip(spark, request, which):
             assert got[sid][1] is False
 
 
+def test_round_trip_tasks_stay_small_on_large_files(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ordering, "SORTED_BYTES", 50_000)
+    size = pathlib.Path(sf001, "share_history.parquet").stat().st_size
+    plan = maintenance.row_round_trip_check(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2 and all(f", {-(-size // 50_000)})" in line for line in exchanges)
+
+
 def test_backfill_matches_latest_day_per_cell(spark, sf001):
     import datetime as dt
 
