@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import pathlib
+import re
 
 import duckdb
 import pytest
@@ -196,6 +197,24 @@ def test_round_trip_tasks_stay_small_on_large_files(spark, sf001, monkeypatch):
     assert len(exchanges) == 2 and all(f", {-(-size // 50_000)})" in line for line in exchanges)
 
 
+def test_current_state_sorts_no_cells_before_the_shuffle(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ordering, "SORTED_BYTES", 50_000)
+    plan = table_loads.lineitem_current_state(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    above, exchange, below = plan.partition("Exchange hashpartitioning(rowkey#")
+    assert "SortAggregate" in above and exchange and not {"Sort", "SortAggregate", "Exchange"} & set(re.findall(r"\w+", below))
+
+
+def test_cells_of_a_row_meet_whatever_their_order(spark):
+    cells = spark.range(3000).selectExpr(
+        "CAST(CAST(id % 7 AS STRING) AS BINARY) AS rowkey", "IF(id % 2 = 0, 'a', 'b') AS family", "id DIV 1000 AS ts",
+        "id % 3 AS load_id", "CAST(id % 5 AS STRING) AS qualifier", "CAST(CAST(id AS STRING) AS BINARY) AS value",
+    )
+    dealt = ordering.partition_cells_by_row(cells, 4)
+    assert collections.Counter(dealt.collect()) == collections.Counter(cells.select(dealt.columns).collect())
+    places = dealt.select("rowkey", F.spark_partition_id().alias("place")).distinct()
+    assert places.count() == 7
+
+
 def test_backfill_matches_latest_day_per_cell(spark, sf001):
     import datetime as dt
 
