@@ -2,6 +2,9 @@
 
 A source without a reliable increment column can only be read whole.  Storing it whole every time would
 fill the target with equal versions; here a run over unchanged data writes no cell.
+
+Source rows and stored rows meet in one range exchange on the row key.  They become cells after it, are compared
+there, and the changed cells are written from the same key ranges.
 """
 
 from __future__ import annotations
@@ -9,49 +12,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweave.functions.text import col_of, column_text
-from cellweave.operators.cells import cells_stamp, cells_to_bytes, cells_unpivot
-from cellweave.operators.current import CELL_KEY, read_latest_cells
+from cellweave.functions.text import col_of
+from cellweave.operators.cells import STORED_SCHEMA, cells_null_as_empty, cells_stamp, cells_unpivot
+from cellweave.operators.current import read_latest_cells
 from cellweave.operators.keys import ROWKEY, filter_valid_rowkey
+from cellweave.operators.ordering import neighbours_as_records
 from cellweave.plans.loads import LoadResult, key_rows, run_cell_load
 from cellweave.spec import LoadSpec
 
-
-def newest_row_per_key(keyed: DataFrame, newest: str) -> DataFrame:
-    """One row of value texts per row key: for each column that of the row with the greatest ``newest``.
-
-    NULL is the oldest.  If several rows are equally new, each column takes its greatest text in
-    byte order, NULL counting as empty.  Rows are reduced before the shuffle, so a repeated key costs little.
-    """
-    columns = [name for name in keyed.columns if name != ROWKEY]
-    texts = {name: F.coalesce(column_text(keyed, name), F.lit("")) for name in columns}
-    best = [F.max(F.struct(col_of(newest).alias("at"), texts[name].alias("text"))).alias(name) for name in columns]
-    return keyed.groupBy(ROWKEY).agg(*best).select(ROWKEY, *[col_of(name)["text"].alias(name) for name in columns])
+#: Columns beside those of the source: how new a row is; version and cells of a stored row.
+AT, HELD, HELD_CELLS = "_at", "_held", "_held_cells"
 
 
 def cells_by_newest_row(rows: DataFrame, spec: LoadSpec, newest: str) -> DataFrame:
-    """The text cells of a source in which several rows may share a key, at most one cell for each qualifier."""
-    keyed = filter_valid_rowkey(key_rows(rows, spec))
-    return cells_stamp(cells_unpivot(newest_row_per_key(keyed, newest)), spec.family, spec.ts)
+    """The cells of a source in which several rows may share a key, still as rows, for :func:`load_changes`.
 
+    Of rows that share a key the one with the greatest ``newest`` counts; NULL is the oldest.  If several rows
+    are equally new, each column takes its greatest text in byte order, NULL counting as empty.
+    """
+    keyed = filter_valid_rowkey(key_rows(rows, spec))
+    columns = [col_of(name) for name in keyed.columns if name != ROWKEY]
+    return keyed.select(F.col(ROWKEY).cast("binary").alias(ROWKEY), *columns, col_of(newest).alias(AT))
 
-def changed_cells(cells: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored form of those cells that ``stored`` lacks or whose current value there is another.
 
-    Both sides are partitioned by cell key once: the current state by its aggregation, and the
-    new cells for the join that follows it.
-    """
-    current = read_latest_cells(stored).select(*CELL_KEY, F.col("value").alias("current"))
-    joined = cells_to_bytes(cells).join(current, CELL_KEY, "left")
-    return joined.where(~F.col("value").eqNullSafe(F.col("current"))).select(*CELL_KEY, "ts", "value")
+def changed_cells(source: DataFrame, stored: DataFrame, spec: LoadSpec) -> DataFrame:
+    """The cells of ``source`` that ``stored`` lacks or whose current value there is another, in key ranges."""
+    lists = F.struct("qualifier", F.col("value").cast("array<string>").alias("value")).alias(HELD_CELLS)
+    held = neighbours_as_records(stored).select(ROWKEY, F.struct("family", "ts", "load_id").alias(HELD), lists)
+    together = source.unionByName(held, allowMissingColumns=True)
+    ranged = together.repartitionByRange(*([spec.num_files] if spec.num_files else []), ROWKEY)
+    # Two lists take less room in the exchange than one list of pairs.
+    paired = ranged.withColumn(HELD_CELLS, F.arrays_zip(f"{HELD_CELLS}.qualifier", f"{HELD_CELLS}.value"))
+    cells = cells_null_as_empty(cells_unpivot(paired, carry=(AT, HELD), ready=HELD_CELLS)).select(
+        ROWKEY, F.coalesce(f"{HELD}.family", F.lit(spec.family)).alias("family"), "qualifier",
+        f"{HELD}.ts", f"{HELD}.load_id", "value", AT,
+    )
+    # Cells of the source have no version yet, so any stored one is newer.
+    wanted = F.max(F.when(F.col("load_id").isNull(), F.struct(AT, "value"))).alias("wanted")
+    current = read_latest_cells(cells, also=(wanted,))
+    differs = F.col("load_id").isNull() | (F.col("value") != F.col("wanted.value"))
+    changed = current.where(F.col("wanted").isNotNull() & differs).select(ROWKEY, "qualifier", "wanted.value")
+    return cells_stamp(changed, spec.family, spec.ts)
 
 
-def load_changes(spark: SparkSession, cells: DataFrame, spec: LoadSpec) -> LoadResult:
+def load_changes(spark: SparkSession, source: DataFrame, spec: LoadSpec) -> LoadResult:
     """Attach the cells that differ from the target's current state as a new load; earlier loads stay as they are.
 
-    A target that doesn't exist yet takes all cells.  ``cells`` may hold one value for each qualifier.
+    ``source`` comes from :func:`cells_by_newest_row`.  A target that doesn't exist yet takes all its cells.
     """
     if spark.catalog.tableExists(spec.qualified_table):
-        earlier = spark.table(spec.qualified_table).where(F.col("load_id") < F.lit(int(spec.load_id)))
-        cells = changed_cells(cells, earlier)
-    return run_cell_load(spark, cells, spec)
+        stored = spark.table(spec.qualified_table).where(F.col("load_id") < F.lit(int(spec.load_id)))
+    else:
+        stored = spark.createDataFrame([], STORED_SCHEMA)
+    return run_cell_load(spark, changed_cells(source, stored, spec), spec, ranged=True)

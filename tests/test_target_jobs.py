@@ -83,6 +83,18 @@ def test_only_changes_are_written(spark, tmp_path):
     assert spark.table("changes_ns.cells").where("load_id = 1").count() == 8
 
 
+def test_changes_are_found_in_one_exchange(spark, tmp_path):
+    """Source rows and stored rows are moved once, as rows; neither their cells nor the changed ones move again."""
+    spec = LoadSpec(source=None, namespace="one_exchange_ns", table="cells", row_key="id", ts=1, base_dir=str(tmp_path))
+    rows = spark.range(50).selectExpr("id", "'a' AS name", "id AS ts")
+    with_changes = rows.selectExpr("id", "IF(id = 7, 'b', name) AS name", "ts")
+    stored = changes.load_changes(spark, changes.cells_by_newest_row(rows, spec, "ts"), spec).cells
+    found = changes.changed_cells(changes.cells_by_newest_row(with_changes, spec, "ts"), stored, spec)
+    assert [(bytes(r["rowkey"]), r["qualifier"], r["value"]) for r in found.collect()] == [(b"7", "name", "b")]
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[2]
+    assert plan.count("Exchange") == 1 and "Exchange rangepartitioning(rowkey" in plan
+
+
 def test_removed_rows_can_come_back(spark, tmp_path):
     def spec(load_id):
         return LoadSpec(source=None, namespace="removals_ns", table="cells", row_key="id", ts=load_id, load_id=load_id,
